@@ -7,6 +7,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
+# Keep aggregation state in RocksDB (off the JVM heap, incremental checkpoints), which holds
+# state far larger than executor memory. A query keeps the store it was first started with.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def with_trigger(writer: DataStreamWriter, trigger_seconds: int | None) -> DataStreamWriter:
     """A periodic trigger every ``trigger_seconds``, or, with None, drain what is present and stop."""
@@ -17,19 +26,27 @@ def with_trigger(writer: DataStreamWriter, trigger_seconds: int | None) -> DataS
     return writer.trigger(processingTime=f"{int(trigger_seconds)} seconds")
 
 
-def start_query(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+def start_query(
+    spark: SparkSession, writer: DataStreamWriter, state_settings: dict[str, str] | None = None
+) -> StreamingQuery:
     """Start a query that runs micro-batches only when new files arrive.
 
     Without empty batches, batch ids count the files read, so with one file per trigger batch b
-    reads file b, and a restart resumes with the next file's id. The setting is captured when the
-    query starts and the session keeps its own value afterwards.
+    reads file b, and a restart resumes with the next file's id. ``state_settings`` choose the
+    state store. Settings are captured when the query starts; the session keeps its own values.
     """
-    previous = spark.conf.get(_NO_DATA_BATCHES)
-    spark.conf.set(_NO_DATA_BATCHES, "false")
+    settings = {_NO_DATA_BATCHES: "false", **(state_settings or {})}
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(_NO_DATA_BATCHES, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -20,7 +20,7 @@ from routerank.operators.counting import windowed_counts
 from routerank.params import check_delay, check_top_n, check_window
 from routerank.schemas import COUNT_COLUMN, ROUTE_SCHEMA, SOURCE_KEY
 from routerank.sources.csv_files import write_csv
-from routerank.streaming.runner import start_query, with_trigger
+from routerank.streaming.runner import ROCKSDB_STATE, start_query, with_trigger
 from routerank.streaming.sources import route_file_stream
 
 ARRIVAL_STAMP = "readTsUtc"
@@ -55,6 +55,7 @@ def start_snapshot_job(
     watermark: str = "10 minutes",
     max_files_per_trigger: int | None = None,
     trigger_seconds: int | None = None,
+    state_settings: dict[str, str] | None = ROCKSDB_STATE,
 ) -> StreamingQuery:
     """Start the snapshot stream; by default it takes every present file in one batch and stops.
 
@@ -76,4 +77,4 @@ def start_snapshot_job(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return start_query(spark, with_trigger(writer, trigger_seconds))
+    return start_query(spark, with_trigger(writer, trigger_seconds), state_settings)

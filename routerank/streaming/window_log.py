@@ -26,7 +26,7 @@ from routerank.operators.counting import windowed_counts
 from routerank.operators.ranking import top_n_per_group
 from routerank.params import check_delay, check_top_n, check_window
 from routerank.schemas import COUNT_COLUMN, ROUTE_SCHEMA, SOURCE_KEY, WINDOW_LOG_FIELDS
-from routerank.streaming.runner import start_query, with_trigger
+from routerank.streaming.runner import ROCKSDB_STATE, start_query, with_trigger
 from routerank.streaming.sources import route_file_stream
 
 ROW_STAMP = "nowTs"
@@ -110,6 +110,7 @@ def start_window_log_job(
     output_mode: str = "update",
     max_files_per_trigger: int | None = 1,
     trigger_seconds: int | None = 10,
+    state_settings: dict[str, str] | None = ROCKSDB_STATE,
 ) -> StreamingQuery:
     """Start the windowed counting stream and its per-batch ranking.
 
@@ -137,7 +138,7 @@ def start_window_log_job(
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return start_query(spark, with_trigger(writer, trigger_seconds))
+    return start_query(spark, with_trigger(writer, trigger_seconds), state_settings)
 
 
 def read_batch_folders(spark: SparkSession, root: str) -> DataFrame:
