@@ -61,7 +61,8 @@ def start_snapshot_job(
 
     Each batch overwrites ``snapshot_dir`` with one headed CSV file. The checkpoint keeps the
     counts, so a later run over the same checkpoint reads only new files and publishes a snapshot
-    of everything read so far.
+    of everything read so far. ``state_settings`` choose the state store (RocksDB by default; None
+    keeps the session's).
     """
     n = check_top_n(n)
     check_window(window)

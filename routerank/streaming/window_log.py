@@ -118,6 +118,7 @@ def start_window_log_job(
     watermark, update output, one new file per 10 s trigger, running until stopped. Give
     ``trigger_seconds=None`` to drain the present files and stop; ``output_mode="complete"``
     re-emits every group each batch, so each batch's ranking is the true top N so far.
+    ``state_settings`` choose the state store (RocksDB by default; None keeps the session's).
     """
     n = check_top_n(n)
     check_window(window, slide)
