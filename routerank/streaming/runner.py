@@ -17,6 +17,20 @@ ROCKSDB_STATE = {
 }
 
 
+def state_conf(state_settings: dict[str, str] | None, state_partitions: int | None) -> dict[str, str]:
+    """Session settings a stateful query starts with: its state store and its state partitions.
+
+    The number of state partitions is fixed by the first run and kept in the checkpoint; size it
+    to the state, not to one batch.
+    """
+    settings = dict(state_settings or {})
+    if state_partitions is not None:
+        if isinstance(state_partitions, bool) or not isinstance(state_partitions, int) or state_partitions < 1:
+            raise ValueError(f"state_partitions must be a whole number of at least 1, got {state_partitions!r}")
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    return settings
+
+
 def with_trigger(writer: DataStreamWriter, trigger_seconds: int | None) -> DataStreamWriter:
     """A periodic trigger every ``trigger_seconds``, or, with None, drain what is present and stop."""
     if trigger_seconds is None:

@@ -20,7 +20,7 @@ from routerank.operators.counting import windowed_counts
 from routerank.params import check_delay, check_top_n, check_window
 from routerank.schemas import COUNT_COLUMN, ROUTE_SCHEMA, SOURCE_KEY
 from routerank.sources.csv_files import write_csv
-from routerank.streaming.runner import ROCKSDB_STATE, start_query, with_trigger
+from routerank.streaming.runner import ROCKSDB_STATE, start_query, state_conf, with_trigger
 from routerank.streaming.sources import route_file_stream
 
 ARRIVAL_STAMP = "readTsUtc"
@@ -56,13 +56,15 @@ def start_snapshot_job(
     max_files_per_trigger: int | None = None,
     trigger_seconds: int | None = None,
     state_settings: dict[str, str] | None = ROCKSDB_STATE,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the snapshot stream; by default it takes every present file in one batch and stops.
 
     Each batch overwrites ``snapshot_dir`` with one headed CSV file. The checkpoint keeps the
     counts, so a later run over the same checkpoint reads only new files and publishes a snapshot
     of everything read so far. ``state_settings`` choose the state store (RocksDB by default; None
-    keeps the session's).
+    keeps the session's); ``state_partitions`` sets the number of state partitions a new checkpoint
+    starts with (None: the session's ``spark.sql.shuffle.partitions``).
     """
     n = check_top_n(n)
     check_window(window)
@@ -78,4 +80,4 @@ def start_snapshot_job(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return start_query(spark, with_trigger(writer, trigger_seconds), state_settings)
+    return start_query(spark, with_trigger(writer, trigger_seconds), state_conf(state_settings, state_partitions))

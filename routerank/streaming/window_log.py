@@ -26,7 +26,7 @@ from routerank.operators.counting import windowed_counts
 from routerank.operators.ranking import top_n_per_group
 from routerank.params import check_delay, check_top_n, check_window
 from routerank.schemas import COUNT_COLUMN, ROUTE_SCHEMA, SOURCE_KEY, WINDOW_LOG_FIELDS
-from routerank.streaming.runner import ROCKSDB_STATE, start_query, with_trigger
+from routerank.streaming.runner import ROCKSDB_STATE, start_query, state_conf, with_trigger
 from routerank.streaming.sources import route_file_stream
 
 ROW_STAMP = "nowTs"
@@ -111,6 +111,7 @@ def start_window_log_job(
     max_files_per_trigger: int | None = 1,
     trigger_seconds: int | None = 10,
     state_settings: dict[str, str] | None = ROCKSDB_STATE,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the windowed counting stream and its per-batch ranking.
 
@@ -118,7 +119,9 @@ def start_window_log_job(
     watermark, update output, one new file per 10 s trigger, running until stopped. Give
     ``trigger_seconds=None`` to drain the present files and stop; ``output_mode="complete"``
     re-emits every group each batch, so each batch's ranking is the true top N so far.
-    ``state_settings`` choose the state store (RocksDB by default; None keeps the session's).
+    ``state_settings`` choose the state store (RocksDB by default; None keeps the session's);
+    ``state_partitions`` sets the number of state partitions a new checkpoint starts with (None:
+    the session's ``spark.sql.shuffle.partitions``).
     """
     n = check_top_n(n)
     check_window(window, slide)
@@ -139,7 +142,7 @@ def start_window_log_job(
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return start_query(spark, with_trigger(writer, trigger_seconds), state_settings)
+    return start_query(spark, with_trigger(writer, trigger_seconds), state_conf(state_settings, state_partitions))
 
 
 def read_batch_folders(spark: SparkSession, root: str) -> DataFrame:
