@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from routerank.functions.projection import select_schema, select_sorted_schema
 from routerank.operators.layout import reshard
+from routerank.plans.jobs import land_routes
 from routerank.schemas import ROUTE_FIELDS, ROUTE_SCHEMA
 from routerank.sources.csv_files import read_landed_routes, write_csv
 from routerank.sources.tables import read_table
@@ -49,8 +50,10 @@ def reshard_routes(
     return back.withColumn("fileIndex", index).drop("_file")
 
 
-def landed_routes_roundtrip(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``flight_routes`` as headed CSV files and read the folder back by header name."""
+def landed_routes_roundtrip(
+    spark: SparkSession, tables_dir: str, files: int = 6, output_dir: str | None = None
+) -> DataFrame:
+    """Write ``flight_routes`` as ``files`` headed CSV files and read the folder back by header name."""
     output_dir = output_dir or f"{new_run_dir(spark, 'roundtrip')}/files"
-    write_csv(select_schema(read_table(spark, tables_dir, "flight_routes"), ROUTE_SCHEMA), output_dir)
+    land_routes(read_table(spark, tables_dir, "flight_routes"), output_dir, files)
     return read_landed_routes(spark, output_dir)

@@ -95,6 +95,15 @@ ORDER BY countDestinations DESC, sourceAirport ASC NULLS FIRST, sourceAirportId
 LIMIT 10
 """
 
+# The ten busiest (source, destination) code pairs by route rows.
+TOP_ROUTE_PAIRS_SQL = """
+SELECT sourceAirport, destinationAirport, count(*) AS countRoutes
+FROM flight_routes
+GROUP BY sourceAirport, destinationAirport
+ORDER BY countRoutes DESC, sourceAirport ASC NULLS FIRST, destinationAirport ASC NULLS FIRST
+LIMIT 10
+"""
+
 
 def _routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flight_routes")
@@ -163,3 +172,9 @@ def top_sources_distinct_destinations(spark: SparkSession, tables_dir: str, n: i
         _routes(spark, tables_dir), SOURCE_KEY, "destinationAirport", "countDestinations"
     )
     return top_n(counts, n, SOURCE_KEY, "countDestinations")
+
+
+def top_route_pairs(spark: SparkSession, tables_dir: str, n: int | str = 10) -> DataFrame:
+    """The N busiest corridors: (source code, destination code) pairs by route rows, repeats counted."""
+    pair = ("sourceAirport", "destinationAirport")
+    return top_n(count_by_key(_routes(spark, tables_dir), pair, None), n, pair)
