@@ -152,3 +152,37 @@ def test_intake_audit_reads_one_file_per_batch(spark, tmp_path):
     )
     got = sorted((r.batchId, r.fileName, r.rowsRead, r.windowContributions) for r in read_batch_folders(spark, audit).collect())
     assert got == [(0, "routes-00.csv", 2, 2), (1, "routes-01.csv", 3, 4), (2, "routes-02.csv", 4, 6)]
+
+
+def test_snapshot_of_a_small_sample_ranks_the_three_busiest(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    rows = [("SIN1", "3316", T0)] * 5 + [("SIN2", "3316", T0)] * 3 + [("SIN3", "3316", T0)] * 2
+    _stage(landing, 0, rows)
+    snapshot = str(tmp_path / "snapshot")
+    run_to_end(start_snapshot_job(spark, landing, snapshot, str(tmp_path / "cp"), n=3, schema=TIMED_ROUTE_SCHEMA))
+    got = sorted((r.sourceAirport, r.countRoutes) for r in read_csv_typed(spark, snapshot, WINDOWED_COUNT_SCHEMA).collect())
+    assert got == [("SIN1", 5), ("SIN2", 3), ("SIN3", 2)]
+
+
+def test_complete_mode_ranks_every_window_after_each_slice(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    sample = [("SIN1", "3316")] * 5 + [("SIN2", "3316")] * 3 + [("SIN3", "3316")] * 2
+    stamped = [(code, ident, T0 + dt.timedelta(seconds=i)) for i, (code, ident) in enumerate(sample)]
+    for index, (lo, hi) in enumerate([(0, 2), (2, 5), (5, 10)]):
+        _stage(landing, index, stamped[lo:hi])
+    outputs = WindowLogOutputs(log_dir=str(tmp_path / "log"))
+    query = start_window_log_job(
+        spark, landing, str(tmp_path / "cp"), outputs, n=3, time_col="eventTs", schema=TIMED_ROUTE_SCHEMA,
+        window="10 seconds", slide="5 seconds", watermark="1 second", output_mode="complete",
+        trigger_seconds=None,
+    )
+    run_to_end(query)
+    log = read_batch_folders(spark, outputs.log_dir).collect()
+    assert {r.batchId for r in log} == {0, 1, 2}
+    assert max(r.countRoutes for r in log if r.sourceAirport == "SIN3") == 2
+    last = sorted((r.windowStart, r.sourceAirport, r.countRoutes) for r in log if r.batchId == 2)
+    assert last == [
+        (T0 - dt.timedelta(seconds=5), "SIN1", 5),
+        (T0, "SIN1", 5), (T0, "SIN2", 3), (T0, "SIN3", 2),
+        (T0 + dt.timedelta(seconds=5), "SIN2", 3), (T0 + dt.timedelta(seconds=5), "SIN3", 2),
+    ]
