@@ -35,11 +35,12 @@ WINDOW_COLUMNS = ("windowStart", "windowEnd")
 
 @dataclass(frozen=True)
 class WindowLogOutputs:
-    """Where each micro-batch writes; every folder gets one ``batchId=<id>`` sub-folder per batch.
+    """Where each micro-batch writes.
 
     ``log_dir``: the ranked rows (Parquet). ``lines_dir``: the same rows as log text lines.
-    ``changes_dir``: every group the batch emitted, unranked (Parquet). ``snapshot_dir``: every
-    group the batch emitted, replacing the previous batch's (Parquet).
+    ``changes_dir``: every group the batch emitted, unranked (Parquet). These three get one
+    ``batchId=<id>`` sub-folder per batch. ``snapshot_dir``: every group the batch emitted, written
+    over the previous batch's (Parquet); in complete mode it always holds the whole result.
     """
 
     log_dir: str | None = None
