@@ -31,3 +31,20 @@ def test_log_line_format_prints_null_and_utc(spark):
         "windowStart timestamp, windowEnd timestamp, sourceAirportId string, sourceAirport string, countRoutes long",
     )
     assert df.select(window_log_line()).first().line == "2024-01-01 00:00:00,2024-01-01 00:00:10,null,SIN,3"
+
+
+def test_lines_and_windows_stay_utc_in_another_session_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(1_704_067_205_000_000,)], "us long").selectExpr(
+            "'A' AS sourceAirport", "'1' AS sourceAirportId", "timestamp_micros(us) AS eventTs"
+        )
+        counted = windowed_counts(df, "eventTs", "1 day", "12 hours")
+        lines = sorted(r.line for r in counted.select(window_log_line()).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert lines == [
+        "2023-12-31 12:00:00,2024-01-01 12:00:00,1,A,1",
+        "2024-01-01 00:00:00,2024-01-02 00:00:00,1,A,1",
+    ]
