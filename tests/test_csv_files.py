@@ -59,3 +59,11 @@ def test_landing_replaces_an_earlier_landing(spark, tmp_path):
 def test_reshard_rejects_bad_counts(spark):
     with pytest.raises(ValueError):
         reshard(routes_df(spark, AWKWARD), 0)
+
+
+def test_landing_without_a_file_count_keeps_the_input_split(spark, tmp_path):
+    rows = [route("A", "1", f"S{i}", str(i), "X", "1") for i in range(40)]
+    path = str(tmp_path / "as-is")
+    land_routes(routes_df(spark, rows).repartition(3), path, files=None)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+    assert read_landed_routes(spark, path).count() == 40
