@@ -63,3 +63,15 @@ def test_inferred_scan_turns_numeric_ids_into_numbers(spark, tmp_path):
     types = dict(df.dtypes)
     assert types["sourceAirportId"] == "int"
     assert sorted(r.sourceAirportId for r in df.collect()) == [7, 8]
+
+
+def test_plain_paths_are_read_by_spark_and_mixed_with_urls(spark, tmp_path):
+    first = tmp_path / "feed-a.dat"
+    second = tmp_path / "feed-b.dat"
+    first.write_text("\n".join(line for _, line in LINES[:4]) + "\n", encoding="utf-8")
+    second.write_text("\r\n".join(line for _, line in LINES[4:]) + "\r\n", encoding="utf-8")
+    got = read_feed_urls(spark, [str(second), f"file://{first}"])
+    expected = parse_feed_lines(_lines(spark))
+    assert as_multiset(got.collect()) == as_multiset(expected.collect())
+    fetched_only = read_feed_urls(spark, [f"file://{second}"])
+    assert as_multiset(fetched_only.collect()) == as_multiset(read_feed_urls(spark, [str(second)]).collect())
