@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from routerank.operators.counting import count_by_key, count_distinct_by_key
 from routerank.operators.ranking import number_rows, top_n
 from routerank.params import check_top_n
-from routerank.plans.jobs import publish_top_sources, top_sources
+from routerank.plans.jobs import land_routes, publish_top_sources, top_sources
 from routerank.schemas import AIRLINE_KEY, COUNT_COLUMN, DESTINATION_KEY, SOURCE_KEY, UNKNOWN_MARKER
+from routerank.sources.csv_files import read_landed_routes
 from routerank.sources.tables import read_table
 from routerank.workspace import new_run_dir
 
@@ -95,6 +96,16 @@ ORDER BY countDestinations DESC, sourceAirport ASC NULLS FIRST, sourceAirportId
 LIMIT 10
 """
 
+# The ten busiest source keys after landing as CSV, where an empty string reads back as NULL.
+LANDED_TOP_SOURCES_SQL = """
+SELECT sourceAirport, sourceAirportId, count(destinationAirport) AS countRoutes
+FROM (SELECT nullif(sourceAirport, '') AS sourceAirport, nullif(sourceAirportId, '') AS sourceAirportId,
+             nullif(destinationAirport, '') AS destinationAirport FROM flight_routes)
+GROUP BY sourceAirport, sourceAirportId
+ORDER BY countRoutes DESC, sourceAirport ASC NULLS FIRST, sourceAirportId ASC NULLS FIRST
+LIMIT 10
+"""
+
 # The ten busiest (source, destination) code pairs by route rows.
 TOP_ROUTE_PAIRS_SQL = """
 SELECT sourceAirport, destinationAirport, count(*) AS countRoutes
@@ -139,6 +150,18 @@ def top_source_airports(
     return publish_top_sources(spark, _routes(spark, tables_dir), output_dir, n)
 
 
+def landed_top_sources(
+    spark: SparkSession, tables_dir: str, n: int | str = 10, run_dir: str | None = None
+) -> DataFrame:
+    """The batch pipeline end to end: land the routes as six headed CSV files, read the landing
+    back by header name, rank it, and publish the top N as one CSV file."""
+    n = check_top_n(n)
+    run_dir = run_dir or new_run_dir(spark, "landed-top-sources")
+    land_routes(_routes(spark, tables_dir), f"{run_dir}/landing", files=6)
+    routes = read_landed_routes(spark, f"{run_dir}/landing")
+    return publish_top_sources(spark, routes, f"{run_dir}/output", n)
+
+
 def top_sources_row_count(spark: SparkSession, tables_dir: str, n: int | str = 10) -> DataFrame:
     """The N busiest source keys by route rows, NULL destinations included, as the streams count."""
     return top_sources(_routes(spark, tables_dir), n, count_col=None)

@@ -25,6 +25,7 @@ CASES = [
     (route_rankings.top_airlines_by_routes, route_rankings.TOP_AIRLINES_BY_ROUTES_SQL),
     (route_rankings.top_sources_distinct_destinations, route_rankings.TOP_SOURCES_DISTINCT_DESTINATIONS_SQL),
     (route_rankings.top_route_pairs, route_rankings.TOP_ROUTE_PAIRS_SQL),
+    (route_rankings.landed_top_sources, route_rankings.LANDED_TOP_SOURCES_SQL),
     (route_quality.duplicate_route_rows, route_quality.DUPLICATE_ROUTE_ROWS_SQL),
     (route_quality.codes_with_many_ids, route_quality.CODES_WITH_MANY_IDS_SQL),
     (route_quality.ids_with_many_codes, route_quality.IDS_WITH_MANY_CODES_SQL),
