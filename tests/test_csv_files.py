@@ -67,3 +67,13 @@ def test_landing_without_a_file_count_keeps_the_input_split(spark, tmp_path):
     land_routes(routes_df(spark, rows).repartition(3), path, files=None)
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
     assert read_landed_routes(spark, path).count() == 40
+
+
+def test_short_rows_are_padded_and_long_rows_cut(spark, tmp_path):
+    folder = tmp_path / "ragged"
+    folder.mkdir()
+    header = "airline,airlineId,sourceAirport,sourceAirportId,destinationAirport,destinationAirportId,codeShare,stops,equipment"
+    (folder / "part-0.csv").write_text(header + "\nAA,1,SIN,007\nAA,1,SIN,007,DAD,3196,,0,738,x,y\n")
+    rows = sorted(read_landed_routes(spark, str(folder)).collect(), key=lambda r: r.destinationAirport or "")
+    assert rows[0].sourceAirportId == "007" and rows[0].destinationAirport is None and rows[0].equipment is None
+    assert rows[1].equipment == "738"
