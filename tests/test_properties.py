@@ -108,3 +108,18 @@ def test_any_split_into_files_gives_the_batch_answer(spark, tmp_path):
         run_to_end(query)
         got = as_multiset(compact_window_log(read_batch_folders(spark, outputs.log_dir), 3).collect())
         assert got == expected, f"split {split} into {files} files"
+
+
+VALUE = st.one_of(st.none(), st.text(alphabet=list(' ,"\\NÜø0aZ'), max_size=6))
+
+
+@SLOW
+@given(st.lists(st.tuples(*[VALUE] * 9), min_size=1, max_size=20))
+def test_csv_round_trip_changes_only_empty_strings(spark, tmp_path_factory, rows):
+    from routerank.sources.csv_files import read_landed_routes, write_csv
+
+    path = str(tmp_path_factory.mktemp("roundtrip"))
+    write_csv(routes_df(spark, rows).repartition(2), path)
+    back = read_landed_routes(spark, path).collect()
+    expected = [tuple(None if v == "" else v for v in row) for row in rows]
+    assert as_multiset(back) == as_multiset(expected)
