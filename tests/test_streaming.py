@@ -186,3 +186,19 @@ def test_complete_mode_ranks_every_window_after_each_slice(spark, tmp_path):
         (T0, "SIN1", 5), (T0, "SIN2", 3), (T0, "SIN3", 2),
         (T0 + dt.timedelta(seconds=5), "SIN2", 3), (T0 + dt.timedelta(seconds=5), "SIN3", 2),
     ]
+
+
+def test_kept_contributions_are_the_growth_of_running_totals(spark):
+    from routerank.streaming.window_log import kept_contributions
+
+    w0, w1 = T0, T0 + dt.timedelta(seconds=10)
+    changes = spark.createDataFrame(
+        [
+            (0, "A", "1", w0, w1, 3), (0, "B", None, w0, w1, 1),
+            (1, "B", None, w0, w1, 4), (1, "A", "1", w1, w1 + dt.timedelta(seconds=10), 2),
+            (3, "A", "1", w0, w1, 5),
+        ],
+        "batchId long, sourceAirport string, sourceAirportId string, windowStart timestamp, windowEnd timestamp, countRoutes long",
+    )
+    got = {r.batchId: r.keptContributions for r in kept_contributions(changes).collect()}
+    assert got == {0: 4, 1: 5, 3: 2}
