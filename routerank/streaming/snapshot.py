@@ -22,6 +22,7 @@ from routerank.schemas import COUNT_COLUMN, ROUTE_SCHEMA, SOURCE_KEY
 from routerank.sources.csv_files import write_csv
 from routerank.streaming.runner import ROCKSDB_STATE, start_query, state_conf, with_trigger
 from routerank.streaming.sources import route_file_stream
+from routerank.streaming.window_log import with_zoned_time
 
 ARRIVAL_STAMP = "readTsUtc"
 
@@ -38,6 +39,7 @@ def snapshot_ranking(
     if time_col is None:
         routes = routes.withColumn(ARRIVAL_STAMP, batch_arrival_stamp())
         time_col = ARRIVAL_STAMP
+    routes = with_zoned_time(routes, time_col)
     counted = windowed_counts(routes.withWatermark(time_col, watermark), time_col, window)
     return counted.orderBy(F.col("windowStart").asc(), *rank_order(COUNT_COLUMN, SOURCE_KEY)).limit(n)
 

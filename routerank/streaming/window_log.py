@@ -63,11 +63,24 @@ def window_counts_stream(
     if time_col is None:
         routes = routes.withColumn(ROW_STAMP, row_arrival_stamp())
         time_col = ROW_STAMP
+    routes = with_zoned_time(routes, time_col)
     if watermark is not None:
         routes = routes.withWatermark(time_col, watermark)
     return windowed_counts(routes, time_col, window, slide)
 
 
+def with_zoned_time(df: DataFrame, time_col: str) -> DataFrame:
+    """A watermark needs a zoned timestamp: cast a zone-less one (read as UTC) before it is applied.
+
+    The cast must come before ``withWatermark``; casting inside the window expression would lose
+    the watermark.
+    """
+    if isinstance(df.schema[time_col].dataType, T.TimestampNTZType):
+        local_wall = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col(time_col))
+        return df.withColumn(time_col, local_wall.cast("timestamp"))
+    return df
+
+
 def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batchId={batch_id}"
 

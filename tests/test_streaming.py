@@ -202,3 +202,17 @@ def test_kept_contributions_are_the_growth_of_running_totals(spark):
     )
     got = {r.batchId: r.keptContributions for r in kept_contributions(changes).collect()}
     assert got == {0: 4, 1: 5, 3: 2}
+
+
+def test_zone_less_times_are_read_as_utc(spark):
+    from routerank.streaming.window_log import with_zoned_time
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, 0, 5),)], "eventTs timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        row = with_zoned_time(df, "eventTs").selectExpr("unix_micros(eventTs) AS us", "typeof(eventTs) AS t").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row.t == "timestamp"
+    assert row.us == 1_704_067_205_000_000
