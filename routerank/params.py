@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import re
 
-_DURATION = re.compile(
-    r"^\s*(\d+)\s*(microseconds?|milliseconds?|seconds?|minutes?|hours?|days?|weeks?)\s*$",
-    re.IGNORECASE,
-)
+_PART = r"(\d+)\s*(microseconds?|milliseconds?|seconds?|minutes?|hours?|days?|weeks?)"
+_DURATION = re.compile(rf"^\s*(?:interval\s+)?{_PART}(?:\s+{_PART})*\s*$", re.IGNORECASE)
+_PARTS = re.compile(_PART, re.IGNORECASE)
 _UNIT_SECONDS = {
     "microsecond": 1e-6,
     "millisecond": 1e-3,
@@ -33,14 +32,14 @@ def check_top_n(n: int | str) -> int:
 
 
 def duration_seconds(text: str) -> float:
-    """Length of a Spark interval string such as ``"10 seconds"`` or ``"1 day"``."""
+    """Length of a Spark interval string such as ``"10 seconds"``, ``"1 day"`` or ``"1 hour 30 minutes"``."""
     if isinstance(text, (int, float)) and not isinstance(text, bool):
         raise ValueError(f"give durations as strings such as '10 seconds', got {text!r}")
-    match = _DURATION.match(str(text))
-    if not match:
+    if not _DURATION.match(str(text)):
         raise ValueError(f"not a duration: {text!r}")
-    unit = match.group(2).lower().rstrip("s")
-    return int(match.group(1)) * _UNIT_SECONDS[unit]
+    return sum(
+        int(amount) * _UNIT_SECONDS[unit.lower().rstrip("s")] for amount, unit in _PARTS.findall(str(text))
+    )
 
 
 def check_window(size: str, slide: str | None = None) -> None:

@@ -20,6 +20,9 @@ def test_durations():
     assert duration_seconds("1 day") == 86400
     assert duration_seconds("120 minutes") == 7200
     assert duration_seconds("12 hours") == 43200
+    assert duration_seconds("1 hour 30 minutes") == 5400
+    assert duration_seconds("interval 2 days") == 172800
+    assert duration_seconds("500 milliseconds") == 0.5
     with pytest.raises(ValueError):
         duration_seconds("soon")
 
