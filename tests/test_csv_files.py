@@ -77,3 +77,13 @@ def test_short_rows_are_padded_and_long_rows_cut(spark, tmp_path):
     rows = sorted(read_landed_routes(spark, str(folder)).collect(), key=lambda r: r.destinationAirport or "")
     assert rows[0].sourceAirportId == "007" and rows[0].destinationAirport is None and rows[0].equipment is None
     assert rows[1].equipment == "738"
+
+
+def test_an_empty_landing_reads_back_as_no_rows(spark, tmp_path):
+    from routerank.plans.jobs import publish_top_sources
+
+    path = str(tmp_path / "empty")
+    land_routes(routes_df(spark, []), path)
+    routes = read_landed_routes(spark, path)
+    assert routes.count() == 0
+    assert publish_top_sources(spark, routes, str(tmp_path / "top"), 10).count() == 0
