@@ -46,3 +46,22 @@ def test_full_ranking_broadcasts_only_partition_offsets(spark, capsys):
     assert "Window" in plan
     # The only window runs over the per-partition sizes, after an aggregate, never over the keys.
     assert "SinglePartition" in plan
+
+
+def test_counts_pre_aggregate_before_the_shuffle_even_with_a_hub_key(spark, capsys):
+    from routerank.operators.counting import count_by_key, count_distinct_by_key
+    from tests.conftest import route, routes_df
+
+    # A made-up table in which one hub key holds a third of the rows.
+    rows = [route("A", "1", "HUB", "1", f"D{i % 5}", "1") for i in range(100)] + [
+        route("A", "1", f"S{i}", str(i), "X", "1") for i in range(200)
+    ]
+    df = routes_df(spark, rows).repartition(4)
+    for query in (count_by_key(df), count_distinct_by_key(df, SOURCE_KEY, "destinationAirport", "n")):
+        plan = _plan(query, capsys)
+        tree = plan.split("\n\n")[0]
+        shuffles_by_key = plan.count("Arguments: hashpartitioning")
+        aggregates = len(re.findall(r"HashAggregate", tree))
+        # Every shuffle by key sits between a partial aggregate below it and a final one above it.
+        assert shuffles_by_key >= 1 and aggregates >= 2 * shuffles_by_key
+        assert "partial_count" in plan
