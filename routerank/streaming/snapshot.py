@@ -15,14 +15,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from routerank.functions.ordering import rank_order
-from routerank.functions.timestamps import batch_arrival_stamp
+from routerank.functions.timestamps import batch_arrival_stamp, with_zoned_time
 from routerank.operators.counting import windowed_counts
 from routerank.params import check_delay, check_top_n, check_window
 from routerank.schemas import COUNT_COLUMN, ROUTE_SCHEMA, SOURCE_KEY
 from routerank.sources.csv_files import write_csv
 from routerank.streaming.runner import ROCKSDB_STATE, start_query, state_conf, with_trigger
 from routerank.streaming.sources import route_file_stream
-from routerank.streaming.window_log import with_zoned_time
 
 ARRIVAL_STAMP = "readTsUtc"
 

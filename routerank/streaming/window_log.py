@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from routerank.functions.log_lines import window_log_line
-from routerank.functions.timestamps import row_arrival_stamp
+from routerank.functions.timestamps import row_arrival_stamp, with_zoned_time
 from routerank.operators.counting import windowed_counts
 from routerank.operators.ranking import top_n_per_group
 from routerank.params import check_delay, check_top_n, check_window
@@ -69,18 +69,6 @@ def window_counts_stream(
     return windowed_counts(routes, time_col, window, slide)
 
 
-def with_zoned_time(df: DataFrame, time_col: str) -> DataFrame:
-    """A watermark needs a zoned timestamp: cast a zone-less one (read as UTC) before it is applied.
-
-    The cast must come before ``withWatermark``; casting inside the window expression would lose
-    the watermark.
-    """
-    if isinstance(df.schema[time_col].dataType, T.TimestampNTZType):
-        local_wall = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col(time_col))
-        return df.withColumn(time_col, local_wall.cast("timestamp"))
-    return df
-
-
 def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batchId={batch_id}"
 

@@ -205,7 +205,7 @@ def test_kept_contributions_are_the_growth_of_running_totals(spark):
 
 
 def test_zone_less_times_are_read_as_utc(spark):
-    from routerank.streaming.window_log import with_zoned_time
+    from routerank.functions.timestamps import with_zoned_time
 
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, 0, 5),)], "eventTs timestamp_ntz")
     previous = spark.conf.get("spark.sql.session.timeZone")
