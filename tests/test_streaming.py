@@ -29,7 +29,7 @@ def _line(code, ident, ts):
 
 
 def _stage(folder, index, rows, header=HEADER):
-    """Write one landing file whose modification time orders it after the previous ones."""
+    """Write one made-up landing file whose modification time orders it after the previous ones."""
     os.makedirs(folder, exist_ok=True)
     path = os.path.join(folder, f"routes-{index:02d}.csv")
     with open(path, "w", encoding="utf-8") as out:
