@@ -39,7 +39,7 @@ def count_distinct_by_key(
     Deduplicating (key, value) first keeps the work per key bounded by its distinct values, not by
     its rows, so a hub key does not land whole on one task.
     """
-    pairs = df.groupBy(*keys, value_col).agg(F.lit(1).alias("_one"))
+    pairs = df.select(*keys, value_col).distinct()
     return pairs.groupBy(*keys).agg(F.count(F.col(value_col)).alias(name))
 
 
