@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -147,15 +148,44 @@ def start_window_log_job(
     return start_query(spark, with_trigger(writer, trigger_seconds), state_conf(state_settings, state_partitions))
 
 
-def read_batch_folders(spark: SparkSession, root: str) -> DataFrame:
-    """All ``batchId=<id>`` Parquet folders under ``root`` as one table with a ``batchId`` column."""
-    df = spark.read.parquet(root)
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("windowStart", T.TimestampType()),
+        T.StructField("windowEnd", T.TimestampType()),
+        T.StructField("sourceAirportId", T.StringType()),
+        T.StructField("sourceAirport", T.StringType()),
+        T.StructField(COUNT_COLUMN, T.LongType()),
+    ]
+)
+
+
+def _no_batches(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batchId", T.LongType())]))
+
+
+def read_batch_folders(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
+    """All ``batchId=<id>`` Parquet folders under ``root`` as one table with a ``batchId`` column.
+
+    With ``schema``, a stream that ran no batch (so wrote no folder) reads as an empty table.
+    """
+    try:
+        df = spark.read.parquet(root)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return _no_batches(spark, schema)
     return df.withColumn("batchId", F.col("batchId").cast("bigint"))
 
 
 def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
-    """All ``batchId=<id>`` text folders under ``root``: one row per batch and line."""
-    df = spark.read.text(root).withColumnRenamed("value", "line")
+    """All ``batchId=<id>`` text folders under ``root``: one row per batch and line.
+
+    A stream that ran no batch reads as an empty table.
+    """
+    try:
+        df = spark.read.text(root).withColumnRenamed("value", "line")
+    except AnalysisException:
+        return _no_batches(spark, T.StructType([T.StructField("line", T.StringType())])).select("batchId", "line")
     return df.select(F.col("batchId").cast("bigint").alias("batchId"), "line")
 
 

@@ -216,3 +216,16 @@ def test_zone_less_times_are_read_as_utc(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert row.t == "timestamp"
     assert row.us == 1_704_067_205_000_000
+
+
+def test_a_stream_with_no_files_reads_back_as_empty(spark, tmp_path):
+    from routerank.streaming.window_log import LOG_SCHEMA
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    outputs = _run_log(spark, tmp_path)
+    log = read_batch_folders(spark, outputs.log_dir, LOG_SCHEMA)
+    assert log.count() == 0 and "batchId" in log.columns
+    assert read_log_lines(spark, outputs.lines_dir).count() == 0
+    with pytest.raises(Exception):
+        read_batch_folders(spark, outputs.log_dir).count()
