@@ -9,6 +9,7 @@ trigger re-publishes the whole ranking, replacing the snapshot folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +19,8 @@ from routerank.functions.ordering import rank_order
 from routerank.functions.timestamps import batch_arrival_stamp, with_zoned_time
 from routerank.operators.counting import windowed_counts
 from routerank.params import check_delay, check_top_n, check_window
-from routerank.schemas import COUNT_COLUMN, ROUTE_SCHEMA, SOURCE_KEY
-from routerank.sources.csv_files import write_csv
+from routerank.schemas import COUNT_COLUMN, ROUTE_SCHEMA, SOURCE_KEY, WINDOWED_COUNT_SCHEMA
+from routerank.sources.csv_files import read_csv_typed, write_csv
 from routerank.streaming.runner import ROCKSDB_STATE, start_query, state_conf, with_trigger
 from routerank.streaming.sources import route_file_stream
 
@@ -82,3 +83,11 @@ def start_snapshot_job(
         .option("checkpointLocation", checkpoint_dir)
     )
     return start_query(spark, with_trigger(writer, trigger_seconds), state_conf(state_settings, state_partitions))
+
+
+def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The published snapshot; empty when no batch has published one yet."""
+    try:
+        return read_csv_typed(spark, snapshot_dir, WINDOWED_COUNT_SCHEMA)
+    except AnalysisException:
+        return spark.createDataFrame([], WINDOWED_COUNT_SCHEMA)

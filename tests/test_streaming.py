@@ -229,3 +229,13 @@ def test_a_stream_with_no_files_reads_back_as_empty(spark, tmp_path):
     assert read_log_lines(spark, outputs.lines_dir).count() == 0
     with pytest.raises(Exception):
         read_batch_folders(spark, outputs.log_dir).count()
+
+
+def test_a_snapshot_with_no_files_reads_back_as_empty(spark, tmp_path):
+    from routerank.streaming.snapshot import read_snapshot
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    snapshot = str(tmp_path / "snapshot")
+    run_to_end(start_snapshot_job(spark, str(landing), snapshot, str(tmp_path / "cp"), schema=TIMED_ROUTE_SCHEMA))
+    assert read_snapshot(spark, snapshot).count() == 0
