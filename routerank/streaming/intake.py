@@ -18,6 +18,15 @@ from routerank.streaming.runner import start_query, with_trigger
 from routerank.streaming.sources import route_file_stream
 
 
+AUDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("fileName", T.StringType()),
+        T.StructField("rowsRead", T.LongType()),
+        T.StructField("windowContributions", T.LongType()),
+    ]
+)
+
+
 def batch_intake(batch: DataFrame, time_col: str | None, window: str | None, slide: str | None) -> DataFrame:
     """Rows read per file of one batch, and the window contributions of its timed rows."""
     rows = batch.groupBy("fileName").agg(F.count(F.lit(1)).alias("rowsRead"))
