@@ -18,6 +18,9 @@ from routerank.streaming.runner import start_query, with_trigger
 from routerank.streaming.sources import route_file_stream
 
 
+# A manifest of at most this many landing files is broadcast to the audit rows.
+MANIFEST_BROADCAST_ROWS = 100_000
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("fileName", T.StringType()),
@@ -63,3 +66,31 @@ def start_intake_audit(
 
     writer = routes.writeStream.foreachBatch(audit).option("checkpointLocation", checkpoint_dir)
     return start_query(spark, with_trigger(writer, trigger_seconds))
+
+
+def late_contributions(audit: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per batch, the row-window contributions the watermark discarded and kept.
+
+    ``audit`` is the intake audit (every contribution a batch read); ``kept`` is what the counting
+    stream's updates added per batch (see ``kept_contributions``). Both hold one row per batch or
+    file, so the join is small.
+    """
+    totals = audit.groupBy("batchId").agg(F.sum("windowContributions").alias("_total"))
+    joined = totals.join(kept, "batchId", "left").fillna(0, subset=["keptContributions"])
+    return joined.select(
+        "batchId",
+        (F.col("_total") - F.col("keptContributions")).cast("bigint").alias("droppedContributions"),
+        F.col("keptContributions").cast("bigint").alias("keptContributions"),
+    )
+
+
+def intake_by_file_number(audit: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per batch, the number of the file it read (from a manifest of file names) and its rows.
+
+    The manifest lists landing files, one row each; it is broadcast only below a row bound.
+    """
+    names = manifest.select("fileName", "fileNo")
+    if names.limit(MANIFEST_BROADCAST_ROWS + 1).count() <= MANIFEST_BROADCAST_ROWS:
+        names = F.broadcast(names)
+    joined = audit.join(names, "fileName", "left")
+    return joined.select("batchId", "fileNo", F.col("rowsRead").cast("bigint").alias("rowsRead"))

@@ -239,3 +239,17 @@ def test_a_snapshot_with_no_files_reads_back_as_empty(spark, tmp_path):
     snapshot = str(tmp_path / "snapshot")
     run_to_end(start_snapshot_job(spark, str(landing), snapshot, str(tmp_path / "cp"), schema=TIMED_ROUTE_SCHEMA))
     assert read_snapshot(spark, snapshot).count() == 0
+
+
+def test_late_contributions_and_file_numbers_from_the_audit(spark):
+    from routerank.streaming.intake import intake_by_file_number, late_contributions
+
+    audit = spark.createDataFrame(
+        [(0, "a.csv", 3, 6), (1, "b.csv", 2, 4), (2, "c.csv", 1, 2)],
+        "batchId long, fileName string, rowsRead long, windowContributions long",
+    )
+    kept = spark.createDataFrame([(0, 6), (1, 3)], "batchId long, keptContributions long")
+    got = sorted(tuple(r) for r in late_contributions(audit, kept).collect())
+    assert got == [(0, 0, 6), (1, 1, 3), (2, 2, 0)]
+    manifest = spark.createDataFrame([(0, "a.csv"), (1, "b.csv"), (2, "c.csv")], "fileNo int, fileName string")
+    assert sorted(tuple(r) for r in intake_by_file_number(audit, manifest).collect()) == [(0, 0, 3), (1, 1, 2), (2, 2, 1)]
