@@ -38,7 +38,9 @@ def top_n_per_group(
     """The first N rows of every group in rank order; groups with fewer rows keep them all.
 
     ``row_number`` with a filter is planned with a group limit on both sides of the shuffle, so
-    each task ships at most N rows per group.
+    each task ships at most N rows per group (for N up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default; beyond it every row of a
+    group is shuffled).
     """
     n = check_top_n(n)
     ordered = Window.partitionBy(*group_cols).orderBy(*rank_order(count_col, keys))
