@@ -32,8 +32,9 @@ PATTERNS = {
     r"|\(\d{3}\) ?\d{3}[ .\-]\d{4}|\d{3}[.\-]\d{3}[.\-]\d{4})(?!\d)",
 }
 ANY_ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-# Every entity has a digit, an @ or a title; other texts are passed over quickly.
-_MAY_HOLD = rf"[\d@]|{_TITLE} \p{{Lu}}"
+# Every entity has a digit, an @ or a title; other texts are passed over quickly. The characters
+# that can begin one are looked for first.
+_MAY_HOLD = rf"(?=[\d@MHSFDPГг])(?:[\d@]|{_TITLE} \p{{Lu}})"
 # Syllables of surrogate names, one per hexadecimal digit, by script.
 SYLLABLES = {
     "latin": "ba be bo da de do ka ke la le ma mi na no ra ri",
