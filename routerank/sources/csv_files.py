@@ -7,9 +7,10 @@ bind columns by header name. An empty string may come back as NULL; nothing else
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from routerank.functions.projection import rename_positional, select_schema
+from routerank.functions.projection import conform, select_schema
 from routerank.schemas import ROUTE_FIELDS, ROUTE_SCHEMA
 
 # Timestamps keep their microseconds and an explicit offset.
@@ -57,8 +58,7 @@ def read_landed_routes(spark: SparkSession, path: str, schema: T.StructType = RO
         .option("inferSchema", "false")
         .csv(path)
     )
-    typed = select_schema(raw, schema)
-    return typed.select(*[typed[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return conform(raw, schema)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -72,18 +72,28 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     )
 
 
+# Tried in this order; a column that fits none stays text.
+INFERRED_TYPES = ("int", "bigint", "double", "boolean")
+
+
 def read_feed_inferred(spark: SparkSession, paths: str | list[str], header: bool = False) -> DataFrame:
-    """Read raw feed files with column types inferred from the values, then name the route fields.
+    """Read raw feed files with the nine route columns typed by their values.
 
-    Inference costs an extra pass over the data and turns an all-numeric id such as ``007`` into
-    ``7``; use it to profile a feed, not to land it.
+    Every line is read as nine text fields, so short lines lose nothing of the others. One pass
+    over the data then finds each column's narrowest type. An all-numeric id such as ``007`` turns
+    into ``7``; use this to profile a feed, not to land it.
     """
-    raw = (
-        spark.read.options(**CSV_READ_OPTIONS)
-        .option("header", str(header).lower())
-        .option("inferSchema", "true")
-        .csv(paths)
-    )
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("header", str(header).lower())
     if header:
-        return select_schema(raw, ROUTE_FIELDS)
-    return rename_positional(raw, ROUTE_FIELDS)
+        text = select_schema(reader.csv(paths), ROUTE_FIELDS)
+    else:
+        text = reader.schema(ROUTE_SCHEMA).csv(paths)
+    # Missing values fit any type; a column without values stays text.
+    fits = [
+        F.bool_and(F.when(F.col(c).isNotNull(), F.col(c).try_cast(kind).isNotNull())).alias(f"{c}:{kind}")
+        for c in ROUTE_FIELDS
+        for kind in INFERRED_TYPES
+    ]
+    found = text.agg(*fits).first()
+    kinds = {c: next((k for k in INFERRED_TYPES if found[f"{c}:{k}"]), "string") for c in ROUTE_FIELDS}
+    return text.select(*[F.col(c).cast(kind).alias(c) for c, kind in kinds.items()])

@@ -7,14 +7,14 @@ from tests.conftest import as_multiset
 
 # Made-up feed lines covering the shapes the parser must handle.
 LINES = [
-    (1, "2B,410,AER,2965,KZN,2990,,0,CR2"),
-    (2, 'AE,968,WUX,191,EVT,1030,,0,"2YS,NFZ"'),
+    (1, "Q2,71,QER,9011,QZN,9012,,0,XJ2"),
+    (2, 'QE,72,QUX,9013,QVT,9014,,0,"2YS,NFZ"'),
     (3, "XX,12,ABC,007,DEF,\\N,Y,0"),
-    (4, "XX,12,ABC,331A,DEF,88,,0,738,x,"),
+    (4, "XX,12,ABC,70AA,DEF,88,,0,738,x,"),
     (5, ""),
-    (6, "BE,130,UFL,,GHS,1994,,0,FXG  "),
+    (6, "QF,73,QFL,,QHS,9015,,0,FXG  "),
     (7, " abc,Ü1,abc ,1,ÄÖÜ,2,,0,E1"),
-    (8, "2B,410,AER,2965,KZN,2990,,0,CR2"),
+    (8, "Q2,71,QER,9011,QZN,9012,,0,XJ2"),
 ]
 
 
@@ -75,3 +75,17 @@ def test_plain_paths_are_read_by_spark_and_mixed_with_urls(spark, tmp_path):
     assert as_multiset(got.collect()) == as_multiset(expected.collect())
     fetched_only = read_feed_urls(spark, [f"file://{second}"])
     assert as_multiset(fetched_only.collect()) == as_multiset(read_feed_urls(spark, [str(second)]).collect())
+
+
+def test_inferred_scan_keeps_all_fields_after_a_short_first_line(spark, tmp_path):
+    path = tmp_path / "feed.txt"
+    path.write_text("QX,81,QAA,9001\nQX,81,QAA,9001,QZZ,9900,Y,0,XJ1\n")
+    df = read_feed_inferred(spark, str(path))
+    assert df.columns == list(ROUTE_FIELDS) and dict(df.dtypes)["stops"] == "int"
+    assert {r.equipment for r in df.collect()} == {None, "XJ1"}
+
+
+def test_quotes_inside_a_field_do_not_quote_it(spark):
+    lines = ['a"b,c"d,e', '"a,b","c",d', "", ",", '"x""y,z"']
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert [r.n for r in df.select(field_count(df.line).alias("n")).collect()] == [3, 3, 0, 2, 1]
