@@ -7,20 +7,17 @@ with the counting job's updates tells how many contributions the watermark disca
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from routerank.functions.windows import time_window
 from routerank.schemas import ROUTE_SCHEMA
 from routerank.streaming.runner import start_query, with_trigger
 from routerank.streaming.sources import route_file_stream
+from routerank.workspace import create_folder
 
 
-# A manifest of at most this many landing files is broadcast to the audit rows.
-MANIFEST_BROADCAST_ROWS = 100_000
-
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("fileName", T.StringType()),
@@ -30,18 +27,22 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 
+def windows_holding(time_col: str, window: str, slide: str | None) -> Column:
+    """How many windows hold a time: starts lie at multiples of the slide; 0 for a missing time."""
+    epoch = F.timestamp_micros(F.lit(0))
+    length, step = (F.unix_micros(epoch + F.expr(f"INTERVAL {size}")) for size in (window, slide or window))
+    time = F.unix_micros(F.col(time_col).cast("timestamp"))
+    last_start, start_before = (t - F.pmod(t, step) for t in (time, time - length))
+    return F.coalesce(((last_start - start_before) / step).cast("bigint"), F.lit(0))
+
+
 def batch_intake(batch: DataFrame, time_col: str | None, window: str | None, slide: str | None) -> DataFrame:
     """Rows read per file of one batch, and the window contributions of its timed rows."""
-    rows = batch.groupBy("fileName").agg(F.count(F.lit(1)).alias("rowsRead"))
-    if time_col is None or window is None:
-        return rows.withColumn("windowContributions", F.lit(0).cast("bigint"))
-    contributions = (
-        batch.where(F.col(time_col).isNotNull())
-        .select("fileName", time_window(time_col, window, slide))
-        .groupBy("fileName")
-        .agg(F.count(F.lit(1)).alias("windowContributions"))
+    timed = time_col is not None and window is not None
+    holding = windows_holding(time_col, window, slide) if timed else F.lit(0)
+    return batch.groupBy("fileName").agg(
+        F.count(F.lit(1)).alias("rowsRead"), F.sum(holding).cast("bigint").alias("windowContributions")
     )
-    return rows.join(contributions, "fileName", "left").fillna(0, subset=["windowContributions"])
 
 
 def start_intake_audit(
@@ -58,6 +59,7 @@ def start_intake_audit(
     trigger_seconds: int | None = None,
 ) -> StreamingQuery:
     """Start the audit stream; each batch writes ``audit_dir/batchId=<id>`` (Parquet), replaced on retry."""
+    create_folder(spark, audit_dir)
     routes = route_file_stream(spark, landing_dir, schema, max_files_per_trigger, with_file_name=True)
 
     def audit(batch: DataFrame, batch_id: int) -> None:
@@ -87,10 +89,7 @@ def late_contributions(audit: DataFrame, kept: DataFrame) -> DataFrame:
 def intake_by_file_number(audit: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per batch, the number of the file it read (from a manifest of file names) and its rows.
 
-    The manifest lists landing files, one row each; it is broadcast only below a row bound.
+    The manifest lists landing files, one row each.
     """
-    names = manifest.select("fileName", "fileNo")
-    if names.limit(MANIFEST_BROADCAST_ROWS + 1).count() <= MANIFEST_BROADCAST_ROWS:
-        names = F.broadcast(names)
-    joined = audit.join(names, "fileName", "left")
+    joined = audit.join(manifest.select("fileName", "fileNo"), "fileName", "left")
     return joined.select("batchId", "fileNo", F.col("rowsRead").cast("bigint").alias("rowsRead"))

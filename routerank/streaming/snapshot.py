@@ -9,7 +9,6 @@ trigger re-publishes the whole ranking, replacing the snapshot folder.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +22,7 @@ from routerank.schemas import COUNT_COLUMN, ROUTE_SCHEMA, SOURCE_KEY, WINDOWED_C
 from routerank.sources.csv_files import read_csv_typed, write_csv
 from routerank.streaming.runner import ROCKSDB_STATE, start_query, state_conf, with_trigger
 from routerank.streaming.sources import route_file_stream
+from routerank.workspace import create_folder
 
 ARRIVAL_STAMP = "readTsUtc"
 
@@ -73,6 +73,7 @@ def start_snapshot_job(
     check_delay(watermark)
     routes = route_file_stream(spark, landing_dir, schema, max_files_per_trigger)
     ranking = snapshot_ranking(routes, n, time_col, window, watermark)
+    create_folder(spark, snapshot_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_csv(batch, snapshot_dir, mode="overwrite", single_file=True)
@@ -86,8 +87,8 @@ def start_snapshot_job(
 
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The published snapshot; empty when no batch has published one yet."""
-    try:
-        return read_csv_typed(spark, snapshot_dir, WINDOWED_COUNT_SCHEMA)
-    except AnalysisException:
-        return spark.createDataFrame([], WINDOWED_COUNT_SCHEMA)
+    """The published snapshot; empty when no batch has published one yet.
+
+    A missing folder is an error: the job creates it when it starts.
+    """
+    return read_csv_typed(spark, snapshot_dir, WINDOWED_COUNT_SCHEMA)

@@ -27,6 +27,7 @@ def route_file_stream(
         spark.readStream.options(**CSV_READ_OPTIONS)
         .option("header", "true")
         .option("enforceSchema", "false")
+        .option("columnPruning", "false")  # or only the headers of used columns are checked
         .schema(schema)
     )
     if max_files_per_trigger is not None:

@@ -13,9 +13,8 @@ restart from the checkpoint neither loses nor repeats a batch.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +28,7 @@ from routerank.params import check_delay, check_top_n, check_window
 from routerank.schemas import COUNT_COLUMN, ROUTE_SCHEMA, SOURCE_KEY, WINDOW_LOG_FIELDS
 from routerank.streaming.runner import ROCKSDB_STATE, start_query, state_conf, with_trigger
 from routerank.streaming.sources import route_file_stream
+from routerank.workspace import create_folder
 
 ROW_STAMP = "nowTs"
 WINDOW_COLUMNS = ("windowStart", "windowEnd")
@@ -136,6 +136,8 @@ def start_window_log_job(
         raise ValueError("name at least one output folder")
     routes = route_file_stream(spark, landing_dir, schema, max_files_per_trigger)
     counts = window_counts_stream(routes, time_col, window, slide, watermark)
+    for folder in filter(None, astuple(outputs)):
+        create_folder(spark, folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_window_batch(batch, batch_id, n, outputs)
@@ -159,34 +161,26 @@ LOG_SCHEMA = T.StructType(
 )
 
 
-def _no_batches(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batchId", T.LongType())]))
-
-
 def read_batch_folders(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
     """All ``batchId=<id>`` Parquet folders under ``root`` as one table with a ``batchId`` column.
 
-    With ``schema``, a stream that ran no batch (so wrote no folder) reads as an empty table.
+    With ``schema``, a stream that ran no batch reads as an empty table. A missing folder is an
+    error: jobs create theirs when they start.
     """
-    try:
-        df = spark.read.parquet(root)
-    except AnalysisException:
-        if schema is None:
-            raise
-        return _no_batches(spark, schema)
-    return df.withColumn("batchId", F.col("batchId").cast("bigint"))
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType(schema.fields + [T.StructField("batchId", T.LongType())]))
+    return reader.parquet(root).withColumn("batchId", F.col("batchId").cast("bigint"))
 
 
 def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """All ``batchId=<id>`` text folders under ``root``: one row per batch and line.
 
-    A stream that ran no batch reads as an empty table.
+    A stream that ran no batch reads as an empty table; a missing folder is an error.
     """
-    try:
-        df = spark.read.text(root).withColumnRenamed("value", "line")
-    except AnalysisException:
-        return _no_batches(spark, T.StructType([T.StructField("line", T.StringType())])).select("batchId", "line")
-    return df.select(F.col("batchId").cast("bigint").alias("batchId"), "line")
+    lines = spark.read.text(root).withColumnRenamed("value", "line")
+    batch_id = F.col("batchId") if "batchId" in lines.columns else F.lit(None)
+    return lines.select(batch_id.cast("bigint").alias("batchId"), "line")
 
 
 def compact_window_log(log: DataFrame, n: int | str = 10) -> DataFrame:

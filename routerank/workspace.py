@@ -33,3 +33,9 @@ def ensure_plan_checkpoints(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared root."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a job's output folder, so that no output yet differs from a mistyped path."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)

@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 import os
 
 import pytest
@@ -154,38 +155,65 @@ def test_intake_audit_reads_one_file_per_batch(spark, tmp_path):
     assert got == [(0, "routes-00.csv", 2, 2), (1, "routes-01.csv", 3, 4), (2, "routes-02.csv", 4, 6)]
 
 
-def test_snapshot_of_a_small_sample_ranks_the_three_busiest(spark, tmp_path):
+def test_snapshot_of_a_small_sample_ranks_the_busiest(spark, tmp_path):
     landing = str(tmp_path / "landing")
-    rows = [("SIN1", "3316", T0)] * 5 + [("SIN2", "3316", T0)] * 3 + [("SIN3", "3316", T0)] * 2
-    _stage(landing, 0, rows)
+    # Made-up sources for the test.
+    _stage(landing, 0, [("QBB", "61", T0)] * 4 + [("QAA", "60", T0)] * 6 + [("QCC", None, T0)])
     snapshot = str(tmp_path / "snapshot")
-    run_to_end(start_snapshot_job(spark, landing, snapshot, str(tmp_path / "cp"), n=3, schema=TIMED_ROUTE_SCHEMA))
+    run_to_end(start_snapshot_job(spark, landing, snapshot, str(tmp_path / "cp"), n=2, schema=TIMED_ROUTE_SCHEMA))
     got = sorted((r.sourceAirport, r.countRoutes) for r in read_csv_typed(spark, snapshot, WINDOWED_COUNT_SCHEMA).collect())
-    assert got == [("SIN1", 5), ("SIN2", 3), ("SIN3", 2)]
+    assert got == [("QAA", 6), ("QBB", 4)]
 
 
-def test_complete_mode_ranks_every_window_after_each_slice(spark, tmp_path):
+def test_complete_mode_ranks_every_window_after_each_file(spark, tmp_path):
     landing = str(tmp_path / "landing")
-    sample = [("SIN1", "3316")] * 5 + [("SIN2", "3316")] * 3 + [("SIN3", "3316")] * 2
-    stamped = [(code, ident, T0 + dt.timedelta(seconds=i)) for i, (code, ident) in enumerate(sample)]
-    for index, (lo, hi) in enumerate([(0, 2), (2, 5), (5, 10)]):
-        _stage(landing, index, stamped[lo:hi])
+    # Made-up sources for the test: one row every 4 seconds, two per file.
+    codes = ["QAA", "QBB", "QAA", "QAA", "QBB", "QCC"]
+    for index in range(3):
+        rows = [(codes[i], "60", T0 + dt.timedelta(seconds=4 * i)) for i in (2 * index, 2 * index + 1)]
+        _stage(landing, index, rows)
     outputs = WindowLogOutputs(log_dir=str(tmp_path / "log"))
     query = start_window_log_job(
-        spark, landing, str(tmp_path / "cp"), outputs, n=3, time_col="eventTs", schema=TIMED_ROUTE_SCHEMA,
-        window="10 seconds", slide="5 seconds", watermark="1 second", output_mode="complete",
+        spark, landing, str(tmp_path / "cp"), outputs, n=1, time_col="eventTs", schema=TIMED_ROUTE_SCHEMA,
+        window="12 seconds", slide="12 seconds", watermark="1 second", output_mode="complete",
         trigger_seconds=None,
     )
     run_to_end(query)
     log = read_batch_folders(spark, outputs.log_dir).collect()
-    assert {r.batchId for r in log} == {0, 1, 2}
-    assert max(r.countRoutes for r in log if r.sourceAirport == "SIN3") == 2
-    last = sorted((r.windowStart, r.sourceAirport, r.countRoutes) for r in log if r.batchId == 2)
-    assert last == [
-        (T0 - dt.timedelta(seconds=5), "SIN1", 5),
-        (T0, "SIN1", 5), (T0, "SIN2", 3), (T0, "SIN3", 2),
-        (T0 + dt.timedelta(seconds=5), "SIN2", 3), (T0 + dt.timedelta(seconds=5), "SIN3", 2),
-    ]
+    first = min(r.windowStart for r in log)
+    seconds = {r.windowStart: int((r.windowStart - first).total_seconds()) for r in log}
+    want = []
+    for batch in range(3):
+        counts = Counter()
+        for i, code in enumerate(codes[: 2 * batch + 2]):
+            at = T0 + dt.timedelta(seconds=4 * i)
+            counts[int((at - first).total_seconds()) // 12 * 12, code] += 1
+        for start in sorted({s for s, _ in counts}):
+            code, n = min(((c, n) for (s, c), n in counts.items() if s == start), key=lambda x: (-x[1], x[0]))
+            want.append((batch, start, code, n))
+    assert sorted((r.batchId, seconds[r.windowStart], r.sourceAirport, r.countRoutes) for r in log) == want
+
+
+@pytest.mark.parametrize("swap", [{"airline": "carrier"}, {"destinationAirport": "equipment", "equipment": "destinationAirport"}])
+def test_wrong_headers_of_unread_columns_fail_the_stream(spark, tmp_path, swap):
+    landing = tmp_path / "landing"
+    _stage(str(landing), 0, [("QAA", "60", T0)])
+    (path,) = landing.glob("*.csv")
+    header, rest = path.read_text().split("\n", 1)
+    path.write_text(",".join(swap.get(c, c) for c in header.split(",")) + "\n" + rest)
+    for crc in landing.glob(".*.crc"):
+        crc.unlink()
+    with pytest.raises(Exception, match="(?i)header"):
+        run_to_end(start_snapshot_job(spark, str(landing), str(tmp_path / "s"), str(tmp_path / "cp"), schema=TIMED_ROUTE_SCHEMA))
+
+
+def test_a_mistyped_output_path_is_an_error(spark, tmp_path):
+    from routerank.streaming.snapshot import read_snapshot
+    from routerank.streaming.window_log import LOG_SCHEMA
+
+    for read in (lambda p: read_batch_folders(spark, p, LOG_SCHEMA), lambda p: read_log_lines(spark, p), lambda p: read_snapshot(spark, p)):
+        with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+            read(str(tmp_path / "no-such-folder")).count()
 
 
 def test_kept_contributions_are_the_growth_of_running_totals(spark):
