@@ -153,11 +153,11 @@ def top_source_airports(
 def landed_top_sources(
     spark: SparkSession, tables_dir: str, n: int | str = 10, run_dir: str | None = None
 ) -> DataFrame:
-    """The batch pipeline end to end: land the routes as six headed CSV files, read the landing
+    """The batch pipeline end to end: land the routes as headed CSV files, read the landing
     back by header name, rank it, and publish the top N as one CSV file."""
     n = check_top_n(n)
     run_dir = run_dir or new_run_dir(spark, "landed-top-sources")
-    land_routes(_routes(spark, tables_dir), f"{run_dir}/landing", files=6)
+    land_routes(_routes(spark, tables_dir), f"{run_dir}/landing", files=None)
     routes = read_landed_routes(spark, f"{run_dir}/landing")
     return publish_top_sources(spark, routes, f"{run_dir}/output", n)
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from routerank.plans import feed_jobs, layouts, route_quality, route_rankings, window_rankings
+from routerank.schemas import ROUTE_FIELDS
 from tests.conftest import as_multiset, duck
 
 CASES = [
@@ -55,7 +56,7 @@ def test_reshard_spreads_every_row_over_six_files(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.01")
     df = layouts.reshard_routes(spark, tables_dir)
     rows = df.collect()
-    _, expected = duck(tables_dir, layouts.LANDED_ROUTES_ROUNDTRIP_SQL)
+    _, expected = duck(tables_dir, f"SELECT {', '.join(ROUTE_FIELDS)} FROM flight_routes")
     assert as_multiset(tuple(r)[:9] for r in rows) == as_multiset(expected)
     sizes = {}
     for r in rows:
