@@ -11,7 +11,7 @@ from tests.conftest import as_multiset, route, routes_df
 
 # Made-up routes with values a CSV round trip could damage.
 AWKWARD = [
-    route(" ABC ", "\\N", "007", "331A", "a,b", 'q"r', None, "0", "738 319"),
+    route(" ABC ", "\\N", "007", "70AA", "a,b", 'q"r', None, "0", "738 319"),
     route("MØ", "", "abc", "1", "ÄÖÜ", "x\\", "Y", "0", "  "),
     route("MØ", "", "abc", "1", "ÄÖÜ", "x\\", "Y", "0", "  "),
 ]
@@ -73,7 +73,7 @@ def test_short_rows_are_padded_and_long_rows_cut(spark, tmp_path):
     folder = tmp_path / "ragged"
     folder.mkdir()
     header = "airline,airlineId,sourceAirport,sourceAirportId,destinationAirport,destinationAirportId,codeShare,stops,equipment"
-    (folder / "part-0.csv").write_text(header + "\nAA,1,SIN,007\nAA,1,SIN,007,DAD,3196,,0,738,x,y\n")
+    (folder / "part-0.csv").write_text(header + "\nAA,1,QDD,007\nAA,1,QDD,007,QZZ,9900,,0,738,x,y\n")
     rows = sorted(read_landed_routes(spark, str(folder)).collect(), key=lambda r: r.destinationAirport or "")
     assert rows[0].sourceAirportId == "007" and rows[0].destinationAirport is None and rows[0].equipment is None
     assert rows[1].equipment == "738"

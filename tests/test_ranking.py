@@ -16,54 +16,47 @@ def _pairs(df, *cols):
 
 def test_repeated_routes_count_each_time(spark):
     # Made-up routes for the test.
-    rows = [
-        route("MI", "4750", "SIN", "3316", "DAD", "3196", None, "0", "738 319 320"),
-        route("MI", "4750", "SIN", "3316", "DAD", "3196", None, "0", "738 319 320"),
-        route("UX", "1055", "ACE", "1055", "MAD", "1229", None, "0", "73H"),
+    rows = [route("QX", "81", "QAA", "9001", "QZZ", "9900", None, "0", "XJ1 XJ2")] * 3 + [
+        route("QY", "82", "QBB", "9002", "QZZ", "9900", None, "1", "XJ3"),
     ]
     out = _pairs(top_sources(routes_df(spark, rows), 10), "sourceAirport", "sourceAirportId", "countRoutes")
-    assert out == [("SIN", "3316", 2), ("ACE", "1055", 1)]
+    assert out == [("QAA", "9001", 3), ("QBB", "9002", 1)]
 
 
 def test_tie_at_the_cut_is_broken_by_code_not_kept(spark):
-    rows = [route("A", "1", "SIN1", "1", "X", "9")] * 2 + [
-        route("A", "1", "SIN2", "2", "X", "9"),
-        route("A", "1", "SIN3", "3", "X", "9"),
-        route("A", "1", "SIN4", "4", "X", "9"),
+    rows = [route("A", "1", "QMM", "50", "X", "9")] * 4 + [
+        route("A", "1", code, "51", "X", "9") for code in ("QTT", "QCC", "QKK") for _ in range(2)
     ]
-    out = _pairs(top_sources(routes_df(spark, rows), 2), "sourceAirport", "sourceAirportId", "countRoutes")
-    assert out == [("SIN1", "1", 2), ("SIN2", "2", 1)]
-
-
-def _three_landing_files():
-    # Made-up landing files for the test: 7 + 8 rows of one key, then a file of six repeats and four singles.
-    first = [route("SQ", "4435", "SIN", "3316", "BKK", "3885")] * 7
-    second = [route("SQ", "4435", "SIN", "3316", "KUL", "\\N")] * 8
-    third = [route("ZZ", "1", "AAE", "331A", "ALG", "210")] * 6 + [
-        route("ZZ", "1", "AAA", "331A", "ALG", "210"),
-        route("ZZ", "1", "AAB", "331B", "ALG", "210"),
-        route("ZZ", "1", "AAC", "331C", "ALG", "210"),
-        route("ZZ", "1", "AAD", "331D", "ALG", "210"),
+    out = _pairs(top_sources(routes_df(spark, rows), 3), "sourceAirport", "sourceAirportId", "countRoutes")
+    assert out == [("QMM", "50", 4), ("QCC", "51", 2), ("QKK", "51", 2)]
+
+
+def _landing_files():
+    # Made-up landing files for the test: one busy key over two files, a second key, and singles.
+    return [
+        [route("QX", "81", "QHU", "9100", "QZZ", "9900")] * 5 + [route("QX", "81", "QSM", "9200", "QHU", "9100")] * 2,
+        [route("QX", "81", "QHU", "9100", "QYY", None)] * 4,
+        [route("QY", "82", "QSM", "9200", "QYY", "9901")] + [
+            route("QY", "82", f"QS{i}", str(9300 + i), "QHU", "9100") for i in range(6)
+        ],
     ]
-    return first, second, third
 
 
 def test_batch_job_over_three_files_publishes_one_ranked_csv(spark, tmp_path):
     from routerank.sources.csv_files import read_landed_routes, write_csv
 
     landing = str(tmp_path / "landing")
-    for i, rows in enumerate(_three_landing_files()):
+    for i, rows in enumerate(_landing_files()):
         write_csv(routes_df(spark, rows), f"{landing}/part{i}", mode="overwrite", single_file=True)
     routes = read_landed_routes(spark, f"{landing}/*/*.csv")
-    assert routes.count() == 25
+    assert routes.count() == 18
     out_dir = str(tmp_path / "out")
     back = publish_top_sources(spark, routes, out_dir, 2)
-    assert _pairs(back, "sourceAirport", "countRoutes") == [("SIN", 15), ("AAE", 6)]
+    assert _pairs(back, "sourceAirport", "countRoutes") == [("QHU", 9), ("QSM", 3)]
     files = [p for p in (tmp_path / "out").iterdir() if p.name.endswith(".csv")]
     assert len(files) == 1
     lines = files[0].read_text().splitlines()
-    assert lines[0] == "sourceAirport,sourceAirportId,countRoutes"
-    assert lines[1:] == ["SIN,3316,15", "AAE,331A,6"]
+    assert lines == ["sourceAirport,sourceAirportId,countRoutes", "QHU,9100,9", "QSM,9200,3"]
 
 
 def test_n_is_checked_before_reading(spark):
@@ -81,10 +74,10 @@ def test_null_destinations_count_zero_but_compete(spark):
 
 
 def test_one_code_with_two_ids_gives_two_groups_ordered_by_id(spark):
-    rows = [route("A", "1", "SIN", "3316", "X", "1"), route("A", "1", "SIN", "331A", "Y", "2"),
-            route("A", "1", "SIN", None, "Z", "3"), route("A", "1", None, "7", "Z", "3")]
+    rows = [route("A", "1", "QDD", "707", "X", "1"), route("A", "1", "QDD", "70A", "Y", "2"),
+            route("A", "1", "QDD", None, "Z", "3"), route("A", "1", None, "7", "Z", "3")]
     out = _pairs(top_sources(routes_df(spark, rows), 10), "sourceAirport", "sourceAirportId")
-    assert out == [(None, "7"), ("SIN", None), ("SIN", "3316"), ("SIN", "331A")]
+    assert out == [(None, "7"), ("QDD", None), ("QDD", "707"), ("QDD", "70A")]
 
 
 def test_empty_input_zero_n_and_large_n(spark):
@@ -96,16 +89,16 @@ def test_empty_input_zero_n_and_large_n(spark):
 
 
 def test_distinct_destinations_ignore_repeats(spark):
-    rows = [route("A", "1", "SIN", "1", "ABC", "1")] * 4 + [
-        route("A", "1", "SIN", "1", "abc", "1"),
-        route("A", "1", "SIN", "1", "ABC ", "1"),
-        route("A", "1", "SIN", "1", None, "1"),
+    rows = [route("A", "1", "QDD", "1", "ABC", "1")] * 4 + [
+        route("A", "1", "QDD", "1", "abc", "1"),
+        route("A", "1", "QDD", "1", "ABC ", "1"),
+        route("A", "1", "QDD", "1", None, "1"),
         route("A", "1", "NUL", "2", None, "1"),
     ]
     out = dict(
         ((r.sourceAirport, r.n) for r in count_distinct_by_key(routes_df(spark, rows), SOURCE_KEY, "destinationAirport", "n").collect())
     )
-    assert out == {"SIN": 3, "NUL": 0}
+    assert out == {"QDD": 3, "NUL": 0}
 
 
 def test_number_rows_matches_a_brute_force_ranking(spark):
@@ -138,7 +131,7 @@ def test_top_n_per_group_keeps_whole_small_groups(spark):
 
 def test_top_n_reads_only_needed_columns(spark, tmp_path, capsys):
     path = str(tmp_path / "routes")
-    routes_df(spark, [route("A", "1", "SIN", "1", "X", "1")]).write.parquet(path)
+    routes_df(spark, [route("A", "1", "QDD", "1", "X", "1")]).write.parquet(path)
     top_sources(spark.read.parquet(path), 10).explain(mode="formatted")
     plan = capsys.readouterr().out
     assert "TakeOrderedAndProject" in plan

@@ -27,10 +27,10 @@ def test_tumbling_windows_are_epoch_aligned(spark):
 
 def test_log_line_format_prints_null_and_utc(spark):
     df = spark.createDataFrame(
-        [(T0, T0 + dt.timedelta(seconds=10), None, "SIN", 3)],
+        [(T0, T0 + dt.timedelta(seconds=10), None, "QDD", 3)],
         "windowStart timestamp, windowEnd timestamp, sourceAirportId string, sourceAirport string, countRoutes long",
     )
-    assert df.select(window_log_line()).first().line == "2024-01-01 00:00:00,2024-01-01 00:00:10,null,SIN,3"
+    assert df.select(window_log_line()).first().line == "2024-01-01 00:00:00,2024-01-01 00:00:10,null,QDD,3"
 
 
 def test_lines_and_windows_stay_utc_in_another_session_zone(spark):
