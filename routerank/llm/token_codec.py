@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 250_000
 
 # Unicode White_Space, which the tokenizers' patterns mean by \s.
 _SPACE = "\t-\r \x85\xa0  -     　"

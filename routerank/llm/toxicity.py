@@ -27,7 +27,7 @@ MAX_TRAINING_ROWS = 8000
 STEM_LETTERS = (4, 5, 6, 7)
 _LETTERS = re.compile(r"[^\W\d_]+")
 _BIGRAM, _SKIPGRAM = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
-_MAX_REMEMBERED = 500_000
+_MAX_REMEMBERED = 100_000
 _forms: dict[str, bytes] = {}
 
 
@@ -41,8 +41,8 @@ def _word_forms(words: set[str]) -> np.ndarray:
         _forms.clear()
     for word in [w for w in words if w not in _forms]:
         hashes = [_hash(word), *(_hash(word[:n]) for n in STEM_LETTERS if n < len(word))]
-        _forms[word] = np.array(hashes, np.uint32).tobytes()
-    return np.frombuffer(b"".join(map(_forms.__getitem__, words)), np.uint32)
+        _forms[word] = b"".join([h.to_bytes(4, "little") for h in hashes])
+    return np.frombuffer(b"".join(map(_forms.__getitem__, words)), "<u4")
 
 
 def features(text: str | None) -> np.ndarray:
