@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
-MAX_REMEMBERED = 250_000
+MAX_REMEMBERED = 200_000
 
 # Unicode White_Space, which the tokenizers' patterns mean by \s.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -27,6 +27,21 @@ _LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
 _WORD = f"[{_LATIN}]+(?![A-Za-z\x80-\U0010ffff])"
 
 
+class _Memory(dict):
+    """Pieces and their ids. When it is full, what was used since the last time stays at hand."""
+
+    earlier: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self.earlier[piece]
+        return ids
+
+    def make_room(self) -> None:
+        if len(self) > MAX_REMEMBERED:
+            self.earlier = dict(self)
+            self.clear()
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, held as bytes."""
 
@@ -41,7 +56,7 @@ class PieceEncoder:
             for token, token_id in self._tokenizer.get_vocab().items():
                 self._token_bytes[token_id] = len(token)  # byte-level: one character per byte
         self._split = re.compile(pieces).findall
-        self._known: dict[str, bytes] = {}
+        self._known = _Memory()
 
     def _encode(self, text: str):
         return self._tokenizer.encode(text, add_special_tokens=False)
@@ -53,9 +68,9 @@ class PieceEncoder:
             try:
                 yield b"".join(map(self._known.__getitem__, pieces))
             except KeyError:
-                if len(self._known) > MAX_REMEMBERED:
-                    self._known.clear()
-                self._learn([p for p in set(pieces) if p not in self._known])
+                self._known.make_room()
+                earlier = self._known.earlier
+                self._learn([p for p in set(pieces) if p not in self._known and p not in earlier])
                 yield b"".join(map(self._known.__getitem__, pieces))
 
     def _learn(self, pieces: list[str]) -> None:

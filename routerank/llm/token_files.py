@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routerank.llm.tables import total_before
+from routerank.llm.tables import total_before, write_table
 from routerank.llm.token_codec import ID_BYTES, ID_TYPE, piece_encoder, tokenizer_json
 from routerank.sources.tables import read_table
 from routerank.workspace import new_run_dir
@@ -84,7 +84,7 @@ def token_digests(token_rows: DataFrame) -> DataFrame:
         digest, f"doc_id {id_type}, n_tokens long, ids_crc32 long"
     )
     order = [F.col(c) for c in ("doc_id", "n_tokens", "ids_crc32")]
-    return total_before(digests, order, "n_tokens", "start").select(
+    return total_before(write_table(digests, "digests"), order, "n_tokens", "start").select(
         "doc_id", F.col("start").cast("long"), "n_tokens", "ids_crc32"
     )
 
