@@ -209,3 +209,18 @@ def kept_contributions(changes: DataFrame) -> DataFrame:
         .groupBy("batchId")
         .agg(F.sum("_added").cast("bigint").alias("keptContributions"))
     )
+
+
+def late_corrections(full: DataFrame, streamed: DataFrame) -> DataFrame:
+    """Window counts that late rows left too low: ``streamedCount`` against ``fullCount``.
+
+    ``full`` counts the table at rest and ``streamed`` holds the stream's final counts, 0 where it
+    has none.
+    """
+    keys = [*SOURCE_KEY, *WINDOW_COLUMNS]
+    none = F.lit(0).cast("bigint")
+    both = streamed.select(*keys, F.col(COUNT_COLUMN).alias("streamed"), none.alias("full")).union(
+        full.select(*keys, none, COUNT_COLUMN)
+    )
+    counts = both.groupBy(*keys).agg(F.sum("streamed").alias("streamedCount"), F.sum("full").alias("fullCount"))
+    return counts.where("streamedCount != fullCount")

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from routerank.plans import feed_jobs, layouts, route_quality, route_rankings, window_rankings
+from routerank.plans import connections, deliveries, feed_jobs, layouts, route_quality, route_rankings, window_rankings
 from routerank.schemas import ROUTE_FIELDS
 from tests.conftest import as_multiset, duck
 
@@ -13,6 +13,10 @@ CASES = [
     (feed_jobs.land_feed_routes, feed_jobs.LAND_FEED_ROUTES_SQL),
     (feed_jobs.feed_to_top_sources, feed_jobs.FEED_TO_TOP_SOURCES_SQL),
     (feed_jobs.feed_field_count_profile, feed_jobs.FEED_FIELD_COUNT_PROFILE_SQL),
+    (feed_jobs.validated_feed_table, feed_jobs.VALIDATED_FEED_TABLE_SQL),
+    (deliveries.land_without_redeliveries, deliveries.LAND_WITHOUT_REDELIVERIES_SQL),
+    (deliveries.landing_refresh_changes, deliveries.LANDING_REFRESH_CHANGES_SQL),
+    (connections.destinations_with_one_change, connections.DESTINATIONS_WITH_ONE_CHANGE_SQL),
     (layouts.project_route_schema, layouts.PROJECT_ROUTE_SCHEMA_SQL),
     (layouts.project_sorted_schema, layouts.PROJECT_SORTED_SCHEMA_SQL),
     (layouts.landed_routes_roundtrip, layouts.LANDED_ROUTES_ROUNDTRIP_SQL),
