@@ -6,7 +6,7 @@ bind columns by header name. An empty string may come back as NULL; nothing else
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +76,11 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
 INFERRED_TYPES = ("int", "bigint", "double", "boolean")
 
 
+def _fits(value: Column, kind: str) -> Column:
+    """Whether a text reads as ``kind``. A cast would also take flags such as ``Y`` as booleans."""
+    return F.lower(value).isin("true", "false") if kind == "boolean" else value.try_cast(kind).isNotNull()
+
+
 def read_feed_inferred(spark: SparkSession, paths: str | list[str], header: bool = False) -> DataFrame:
     """Read raw feed files with the nine route columns typed by their values.
 
@@ -90,7 +95,7 @@ def read_feed_inferred(spark: SparkSession, paths: str | list[str], header: bool
         text = reader.schema(ROUTE_SCHEMA).csv(paths)
     # Missing values fit any type; a column without values stays text.
     fits = [
-        F.bool_and(F.when(F.col(c).isNotNull(), F.col(c).try_cast(kind).isNotNull())).alias(f"{c}:{kind}")
+        F.bool_and(F.when(F.col(c).isNotNull(), _fits(F.col(c), kind))).alias(f"{c}:{kind}")
         for c in ROUTE_FIELDS
         for kind in INFERRED_TYPES
     ]

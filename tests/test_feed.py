@@ -85,6 +85,14 @@ def test_inferred_scan_keeps_all_fields_after_a_short_first_line(spark, tmp_path
     assert {r.equipment for r in df.collect()} == {None, "XJ1"}
 
 
+def test_inferred_scan_takes_only_true_and_false_as_boolean(spark, tmp_path):
+    path = tmp_path / "feed.txt"
+    path.write_text("QX,81,QAA,9001,QZZ,9900,Y,True,XJ1\nQX,81,QAA,9001,QZZ,9900,,false,XJ1\n")
+    df = read_feed_inferred(spark, str(path))
+    assert dict(df.dtypes)["codeShare"] == "string" and dict(df.dtypes)["stops"] == "boolean"
+    assert {(r.codeShare, r.stops) for r in df.collect()} == {("Y", True), (None, False)}
+
+
 def test_quotes_inside_a_field_do_not_quote_it(spark):
     lines = ['a"b,c"d,e', '"a,b","c",d', "", ",", '"x""y,z"']
     df = spark.createDataFrame([(x,) for x in lines], "line string")
