@@ -2,7 +2,8 @@
 
 Such a tokenizer encodes each stretch between white space on its own, so a text's ids are the
 joined ids of its pieces. Words recur, so each worker remembers the pieces it has encoded and asks
-the library only for new ones, many at a time. The memory is bounded and changes no result.
+the library only for new ones, many at a time. The memory is bounded and changes no result. Added
+tokens such as ``<|endoftext|>`` cut across pieces, so a text that holds one is encoded whole.
 """
 
 from __future__ import annotations
@@ -47,7 +48,8 @@ class PieceEncoder:
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._holds_added = re.compile("|".join(added) or "(?!)").search
         self._keeps_space = self._encode("a b").ids != self._encode("a").ids + self._encode("b").ids
         pieces = f"{_WORD}|[^{_SPACE}]+"
         if self._keeps_space:
@@ -64,6 +66,9 @@ class PieceEncoder:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text; None is the empty text."""
         for text in texts:
+            if self._holds_added(text or ""):
+                yield np.array(self._encode(text).ids, ID_TYPE).tobytes()
+                continue
             pieces = self._split(text or "")
             try:
                 yield b"".join(map(self._known.__getitem__, pieces))
