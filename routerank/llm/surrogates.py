@@ -8,6 +8,8 @@ lose get another draw, and only documents that hold one of them need a join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ _FEMALE = r"Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|Г-жа|г-жа"
 _NEUTRAL = r"Mx|Dr|Prof"
 _TITLE = rf"(?:{_MALE}|{_FEMALE}|{_NEUTRAL})\.?"
 _NAME = r"\p{Lu}[\p{L}\p{M}'’\-]+"
+# Country calling codes; none begins another one.
+_CALLING_CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # Kinds in the order in which they are tried at a place.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+\-])[\p{L}\p{N}._%+\-]++@(?:[\p{L}\p{N}\-]+\.)+\p{L}{2,24}",
@@ -47,6 +51,13 @@ GENDER_ENDINGS = {
     "greek": {"f": "να", "m": "νος", "x": "ς"},
 }
 _DIGIT_KINDS = ("card", "ssn", "phone")
+# After so many draws a number gets one more digit, so that there are always free ones.
+_DRAWS_PER_LENGTH = 8
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where ``use`` loops over it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _kind(found: Column) -> Column:
@@ -61,6 +72,12 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
+def _dialling_prefix(found: Column) -> Column:
+    """A phone number's digits before the national ones: calling code and trunk 0, as far as written."""
+    dialled = F.regexp_replace(found, r"[^\d+]", "")
+    return _digits(F.regexp_extract(dialled, rf"^(?:\+{_CALLING_CODE}0?|0?)", 0))
+
+
 def _person_words(found: Column) -> Column:
     """The names behind the title, each as ``given:<gender>:<name>`` or ``family:<name>``."""
     gender = (
@@ -74,10 +91,18 @@ def _person_words(found: Column) -> Column:
 
 
 def entity_keys(found: Column) -> Column:
-    """What identifies an entity whatever its spelling: digits alone, or lower case; per name word."""
-    kind = _kind(found)
-    value = F.when(kind.isin(*_DIGIT_KINDS), _digits(found)).otherwise(
-        F.lower(F.when(kind == "iban", F.regexp_replace(found, " ", "")).otherwise(found))
+    """What identifies an entity whatever its spelling: digits alone, or lower case; per name word.
+
+    A phone number's are the national digits, so it is the same with and without its calling code.
+    """
+    return _bound(_kind(found), lambda kind: _keys_of_kind(found, kind))
+
+
+def _keys_of_kind(found: Column, kind: Column) -> Column:
+    value = (
+        F.when(kind == "phone", F.substr(_digits(found), F.length(_dialling_prefix(found)) + 1))
+        .when(kind.isin(*_DIGIT_KINDS), _digits(found))
+        .otherwise(F.lower(F.when(kind == "iban", F.regexp_replace(found, " ", "")).otherwise(found)))
     )
     return F.when(kind == "person", _person_words(found)).otherwise(F.array(F.concat(kind, F.lit(":"), value)))
 
@@ -122,8 +147,10 @@ def surrogate_core(key: Column, draw: Column, secret: str) -> Column:
             ending = F.when(key.startswith(f"given:{gender}:"), letters).otherwise(ending)
         name = F.when(_script(value) == script, F.concat(_spelled(nibbles, syllables), ending)).otherwise(name)
     letters = F.translate(F.left(nibbles, F.lit(12)), "0123456789", "ghijkmnpqr")
+    number = _decimal(nibbles, F.length(value) + F.floor(draw / _DRAWS_PER_LENGTH).cast("int"))
     return (
-        F.when(kind.isin(*_DIGIT_KINDS), _decimal(nibbles, F.length(value)))
+        F.when(kind == "phone", F.regexp_replace(number, "^0", "5"))  # a 0 would read as a trunk 0
+        .when(kind.isin(*_DIGIT_KINDS), number)
         .when(kind == "email", F.concat(letters, F.lit("@example."), F.when(value.rlike(r"\.(com|net|org)$"), F.right(value, F.lit(3))).otherwise("org")))
         .when(kind == "ip", F.concat_ws(".", *octets))
         .when(kind.isin("given", "family"), name)
@@ -134,9 +161,14 @@ def surrogate_core(key: Column, draw: Column, secret: str) -> Column:
 def _laid_out(found: Column, core: Column) -> Column:
     """Put the core's characters in place of the original's letters and digits, one by one.
 
-    A digit stays a digit and a letter a letter, with its case; other characters stay.
+    A digit stays a digit and a letter a letter, with its case; other characters stay. Digits that
+    a number has beyond the original's follow at the end.
     """
-    step = F.aggregate(
+    return _bound(core, lambda bound: _placed(found, bound))
+
+
+def _placed(found: Column, core: Column) -> Column:
+    return F.aggregate(
         F.split(found, ""),
         F.struct(F.lit("").alias("out"), F.lit(1).alias("at")),
         lambda acc, c: F.when(
@@ -146,30 +178,35 @@ def _laid_out(found: Column, core: Column) -> Column:
                 (acc["at"] + 1).alias("at"),
             ),
         ).otherwise(F.struct(F.concat(acc["out"], c).alias("out"), acc["at"].alias("at"))),
+        lambda acc: F.when(
+            core.rlike(r"^\d+$"), F.concat(acc["out"], F.substr(core, acc["at"]))
+        ).otherwise(acc["out"]),
     )
-    return step["out"]
 
 
 def _same_class(original: Column, drawn: Column) -> Column:
     digit = F.translate(drawn, "abcdef", "012345")
-    letter = F.translate(drawn, "0123456789", "abcdefabcd")
+    letter = F.translate(drawn, "0123456789", "ghijkmnpqr")
     return F.when(original.rlike(r"\d"), digit).when(original.rlike("[a-z]"), letter).otherwise(F.upper(letter))
 
 
 def surrogate(found: Column, draws: Column, secret: str) -> Column:
     """The replacement of a found entity. ``draws`` maps keys to their draw where it isn't the first."""
-    cores = F.transform(
-        entity_keys(found), lambda key: surrogate_core(key, F.coalesce(draws[key], F.lit(0)), secret)
-    )
-    kind = _kind(found)
-    country = F.when(
-        kind.isin("phone", "iban"), F.regexp_extract(found, r"^(?:\+\d{1,3}(?=\D)|[A-Z]{2})", 0)
-    ).otherwise("")
-    body = F.substr(found, F.length(country) + 1)
+    return _bound(_kind(found), lambda kind: _surrogate_of_kind(found, kind, draws, secret))
+
+
+def _drawn(key: Column, draws: Column, secret: str) -> Column:
+    return surrogate_core(key, F.coalesce(draws[key], F.lit(0)), secret)
+
+
+def _surrogate_of_kind(found: Column, kind: Column, draws: Column, secret: str) -> Column:
+    cores = F.transform(_keys_of_kind(found, kind), lambda key: _drawn(key, draws, secret))
     return (
         F.when(kind == "person", F.concat_ws(" ", F.substring_index(found, " ", 1), F.transform(cores, F.initcap)))
         .when(kind.isin("email", "ip"), cores[0])
-        .otherwise(F.concat(country, _laid_out(body, cores[0])))
+        .when(kind == "phone", _laid_out(found, F.concat(_dialling_prefix(found), cores[0])))
+        .when(kind == "iban", F.concat(F.left(found, F.lit(2)), _laid_out(F.substr(found, F.lit(3)), cores[0])))
+        .otherwise(_laid_out(found, cores[0]))
     )
 
 
