@@ -4,6 +4,9 @@ Everything is DataFrame expressions. A surrogate is drawn from a keyed hash of t
 out like the original: phone and card numbers keep their punctuation, names their title, gender,
 script and capitals. The different entities of the corpus are checked for collisions. Those that
 lose get another draw, and only documents that hold one of them need a join.
+
+A title reveals a person's names; they are then replaced wherever the document repeats them with a
+capital, with or without a title.
 """
 
 from __future__ import annotations
@@ -20,25 +23,33 @@ _MALE = r"Mr|Herr|Monsieur|Sr|Señor|Sir|Г-н|г-н"
 _FEMALE = r"Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|Г-жа|г-жа"
 _NEUTRAL = r"Mx|Dr|Prof"
 _TITLE = rf"(?:{_MALE}|{_FEMALE}|{_NEUTRAL})\.?"
-_NAME = r"\p{Lu}[\p{L}\p{M}'’\-]+"
+# A possessive 's is no part of the name.
+_NAME = r"\p{Lu}(?=['’\-]?[\p{L}\p{M}])[\p{L}\p{M}]*+(?:['’\-](?!s(?![\p{L}\p{M}]))[\p{L}\p{M}]++){0,5}"
+_NAME_WORD = rf"(?<![\p{{L}}\p{{N}}]){_NAME}"
 # Country calling codes; none begins another one.
 _CALLING_CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# Access key ids, signed web tokens and mail service keys are shorter than other secrets or dotted.
+_KEY_FORMATS = r"A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9_\-])|eyJ[\w\-]++\.[\w\-]++\.[\w\-]*+|SG\.[\w\-]{16,}+\.[\w\-]{16,}+"
 # Kinds in the order in which they are tried at a place.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+\-])[\p{L}\p{N}._%+\-]++@(?:[\p{L}\p{N}\-]+\.)+\p{L}{2,24}",
     "person": rf"(?<![\p{{L}}\p{{N}}]){_TITLE} {_NAME}(?: {_NAME})?",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    "secret": r"(?<![A-Za-z0-9_\-])(?=[A-Za-z_\-]*+\d)(?=[\d_\-]*+[A-Za-z])[A-Za-z0-9_\-]{24,}+",
+    "secret": rf"(?<![A-Za-z0-9_\-])(?:{_KEY_FORMATS}"
+    r"|(?=[A-Za-z_\-]*+\d)(?=[\d_\-]*+[A-Za-z])[A-Za-z0-9_\-]{24,}+)",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\d\-])\d{4}(?:[ \-]?\d{4}){2}[ \-]?\d{1,7}(?!\d)",
     "ssn": r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])",
     "phone": r"(?<![\p{L}\d+])(?:\+\d{1,3}[ .\-]?(?:\(\d{1,4}\)[ .\-]?)?\d{2,4}(?:[ .\-]?\d{2,4}){1,4}"
-    r"|\(\d{3}\) ?\d{3}[ .\-]\d{4}|\d{3}[.\-]\d{3}[.\-]\d{4})(?!\d)",
+    r"|\(\d{3}\) ?\d{3}[ .\-]\d{4}|\d{3}[ .\-]\d{3}[ .\-]\d{4}"
+    # With a trunk 0: area code and number, five pairs, or no separators at all.
+    r"|(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?/ ?|[ \-]))\d{3,4}(?:[ \-]?\d{2,5}){1,2}"
+    r"|0[1-9](?:[ .\-]\d{2}){4}|0[1-9]\d{8,9})(?!\d)",
 }
 ANY_ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-# Every entity has a digit, an @ or a title; other texts are passed over quickly. The characters
+# Every entity has a digit, an @, a title or a key's first letters; other texts are passed over quickly. The characters
 # that can begin one are looked for first.
-_MAY_HOLD = rf"(?=[\d@MHSFDPГг])(?:[\d@]|{_TITLE} \p{{Lu}})"
+_MAY_HOLD = rf"(?=[\d@MHSFDPГгAe])(?:[\d@]|A[KS]IA|eyJ|SG\.|{_TITLE} \p{{Lu}})"
 # Syllables of surrogate names, one per hexadecimal digit, by script.
 SYLLABLES = {
     "latin": "ba be bo da de do ka ke la le ma mi na no ra ri",
@@ -210,6 +221,29 @@ def _surrogate_of_kind(found: Column, kind: Column, draws: Column, secret: str)
     )
 
 
+def _revealed_names(found: Column, draws: Column, secret: str) -> Column:
+    """``word, name``: every name behind a title in lower case, and its surrogate."""
+    people = F.filter(found, lambda f: f.rlike(rf"^{_TITLE} \p{{Lu}}"))
+    return F.transform(
+        F.array_distinct(F.flatten(F.transform(people, _person_words))),
+        lambda key: F.struct(
+            F.substring_index(key, ":", -1).alias("word"), F.initcap(_drawn(key, draws, secret)).alias("name")
+        ),
+    )
+
+
+def _without_names(text: Column, names: Column) -> Column:
+    """A stretch of text with the revealed names replaced; of people who share one, the first counts."""
+    replaced = F.zip_with(
+        F.split(text, _NAME_WORD, -1),
+        F.regexp_extract_all(text, F.lit(_NAME_WORD), 0),
+        lambda gap, word: F.concat(
+            gap, F.coalesce(F.get(names["name"], F.array_position(names["word"], F.lower(word)).cast("int") - 1), word, F.lit(""))
+        ),
+    )
+    return F.when(F.size(names) > 0, F.array_join(replaced, "")).otherwise(text)
+
+
 def found_entities(text: Column) -> Column:
     """All entities of a whole text in order, repeats included; none for NULL."""
     found = F.regexp_extract_all(text, F.lit(ANY_ENTITY), 0)
@@ -264,10 +298,17 @@ def replace_entities(docs: DataFrame, secret: str) -> DataFrame:
     ).withColumnRenamed("doc_id", "_held_by")
     draws = F.coalesce(F.col("_draws"), F.create_map().cast("map<string,int>"))
     text = F.col("_row.text")
-    found = F.transform(found_entities(text), lambda f: surrogate(f, draws, secret))
     between = F.split(text, ANY_ENTITY, -1)
-    joined = F.array_join(
-        F.zip_with(between, found, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
+
+    def join(found: Column, names: Column) -> Column:
+        new = F.transform(found, lambda f: surrogate(f, draws, secret))
+        return F.array_join(
+            F.zip_with(between, new, lambda a, b: F.concat(_without_names(a, names), F.coalesce(b, F.lit("")))), ""
+        )
+
+    joined = _bound(
+        found_entities(text),
+        lambda found: _bound(_revealed_names(found, draws, secret), lambda names: join(found, names)),
     )
     changed = F.when(text.rlike(_MAY_HOLD), joined).otherwise(text)
     rows = docs.select(F.struct("*").alias("_row"))
