@@ -137,9 +137,9 @@ def _script(name: Column) -> Column:
 
 
 def _spelled(nibbles: Column, syllables: str) -> Column:
-    """Five syllables, one for each of the first hexadecimal digits."""
+    """Eight syllables, one for each of the first hexadecimal digits: four billion names."""
     table = F.array(*[F.lit(s) for s in syllables.split()])
-    places = [F.conv(F.substr(nibbles, F.lit(i), F.lit(1)), 16, 10).cast("int") for i in range(1, 6)]
+    places = [F.conv(F.substr(nibbles, F.lit(i), F.lit(1)), 16, 10).cast("int") for i in range(1, 9)]
     return F.concat(*[F.get(table, place) for place in places])
 
 
