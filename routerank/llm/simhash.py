@@ -202,11 +202,19 @@ def simhash_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> D
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The documents without near duplicates: of each component the smallest ``doc_id`` stays."""
-    extra = simhash_components(docs, shingle_words).where("doc_id != component_id")
-    return docs.join(write_table(extra.select("doc_id"), "near-copies"), "doc_id", "left_anti").select(
-        docs.columns
-    )
+    """The documents without near duplicates: of each component the row with the smallest ``doc_id``.
+
+    Rows are told apart by a written number, so missing and repeated ids don't matter. A NULL id
+    stays only if its component has no other.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    numbered = write_table(numbered, "numbered")
+    groups = simhash_components(numbered.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words)
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("missing"), "doc.doc_id", "row").alias("place")
+    first = groups.join(numbered.select("row", order), "row").groupBy("component_id").agg(F.min("place").alias("place"))
+    extra = groups.select("row").join(first.select("place.row"), "row", "left_anti")
+    return numbered.join(write_table(extra, "near-copies"), "row", "left_anti").select("doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -152,24 +152,31 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
 
 def toxicity_scores(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``doc_id, score``: the chance, from 0 to 1, that a document is toxic, from its text alone."""
+    return docs.select("doc_id", toxicity_of(docs, weights).alias("score"))
+
+
+def toxicity_of(docs: DataFrame, weights: np.ndarray) -> Column:
+    """Each row's score, from its ``text``."""
     kept = np.flatnonzero(weights)
     shared = docs.sparkSession.sparkContext.broadcast((kept, weights[kept].astype(np.float32)))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         dense = np.zeros((1 << FEATURE_BITS) + 1, np.float32)
         dense[shared.value[0]] = shared.value[1]
-        for batch in batches:
-            sums = [float(dense[features(t)].sum() + dense[-1]) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [probability(s) for s in sums]})
+        for texts in batches:
+            sums = [float(dense[features(t)].sum() + dense[-1]) for t in texts]
+            yield pd.Series([probability(s) for s in sums], dtype="float64")
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(score, f"doc_id {id_type}, score double")
+    return score(F.col("text"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier, trained on ``labels``, doesn't call toxic."""
-    rejected = toxicity_scores(docs, train(docs, labels)).where("score >= 0.5").select("doc_id")
-    return docs.join(write_table(rejected, "toxic"), "doc_id", "left_anti").select(docs.columns)
+    """The documents that the classifier, trained on ``labels``, doesn't call toxic.
+
+    Each row is judged by its own text, whatever its ``doc_id``.
+    """
+    return docs.where(toxicity_of(docs, train(docs, labels)) < 0.5)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
