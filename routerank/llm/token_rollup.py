@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routerank.llm.token_codec import ID_BYTES, piece_encoder, tokenizer_json
+from routerank.llm.tables import write_table
 from routerank.sources.tables import read_table
 from routerank.workspace import new_run_dir
 
@@ -118,8 +119,15 @@ class TokenRollup:
 
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token totals of ``documents`` after the documents labelled toxic have been withdrawn."""
+    """Token totals of all ``documents``, after some have been withdrawn, put back and revised.
+
+    Documents labelled toxic are withdrawn. A review of all labelled documents then counts them
+    anew: the withdrawn ones come back, and the others' counts are revised.
+    """
     rollup = TokenRollup(spark, new_run_dir(spark, "token-rollup"))
-    rollup.apply("load", counts=count_tokens(read_table(spark, tables_dir, "documents")))
-    rollup.apply("withdraw-toxic", deleted=read_table(spark, tables_dir, "labels").where("toxic = 1"))
+    labels = read_table(spark, tables_dir, "labels")
+    counts = write_table(count_tokens(read_table(spark, tables_dir, "documents")), "token-counts")
+    rollup.apply("load", counts=counts)
+    rollup.apply("withdraw-toxic", deleted=labels.where("toxic = 1"))
+    rollup.apply("review-labelled", counts=counts.join(labels, "doc_id", "left_semi"))
     return rollup.totals()
