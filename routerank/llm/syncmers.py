@@ -1,8 +1,9 @@
-"""Document fingerprints from closed syncmers.
+"""Document fingerprints and shared passages from closed syncmers.
 
 A k-mer of characters is kept if the smallest hash among its inner s-mers lies at its first or last
 place. That depends on the k-mer alone, so a passage keeps the same anchors wherever it moves.
-A fingerprint is the smallest anchor hashes of the whole text.
+A fingerprint is all anchor hashes of the text. With their places, anchors show which passages two
+texts share, and where.
 """
 
 from __future__ import annotations
@@ -12,16 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routerank.sources.tables import read_table
 
 KMER = 10
 SMER = 5
-ANCHORS_KEPT = 64
 ROWS_PER_BLOCK = 2000
 _CHARACTERS_AT_ONCE = 1 << 20
+_ROWS_AT_ONCE = 1 << 18
 _MULTIPLIERS = (np.arange(1, 65, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -66,27 +67,56 @@ def syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str) -> str:
-    """The smallest ``ANCHORS_KEPT`` different anchors, 8 hexadecimal digits each, ascending."""
-    anchors = (syncmers(text)[1] >> np.uint64(32)).astype(np.uint32)
-    if len(anchors) > 4 * ANCHORS_KEPT:  # sort only the low end, wider if repeats leave too few
-        low = anchors[anchors < np.uint32(min(2**32 - 1, 2**32 * 2 * ANCHORS_KEPT // len(anchors)))]
-        low = np.unique(low)
-        anchors = low if len(low) >= ANCHORS_KEPT else np.unique(anchors)
-    return np.unique(anchors)[:ANCHORS_KEPT].astype(">u4").tobytes().hex()
+    """All different anchors of a text, 8 hexadecimal digits each, ascending."""
+    return np.unique((syncmers(text)[1] >> np.uint64(32)).astype(np.uint32)).astype(">u4").tobytes().hex()
 
 
 def likeness(a: str, b: str) -> float:
-    """The share of common anchors among the smallest ones of both texts together, from 0 to 1.
+    """The share of common anchors among all anchors of both texts, from 0 to 1.
 
     Two empty fingerprints are alike.
     """
-    one = {a[i : i + 8] for i in range(0, len(a), 8)}
-    two = {b[i : i + 8] for i in range(0, len(b), 8)}
-    if not one or not two:
-        return float(one == two)
-    # Beyond the lower of two full sketches' ends, one of them says nothing.
-    both = sorted(one | two)[:ANCHORS_KEPT]
-    return sum(x in one and x in two for x in both) / len(both)
+    one, two = (np.frombuffer(bytes.fromhex(x), ">u4").astype(np.uint32) for x in (a, b))
+    if not len(one) or not len(two):
+        return float(len(one) == len(two))
+    common = len(np.intersect1d(one, two, assume_unique=True))
+    return common / (len(one) + len(two) - common)
+
+
+def anchors(docs: DataFrame) -> DataFrame:
+    """``doc_id, place, hash``: every anchor of every document. NULL and empty texts have none."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row, text in enumerate(batch["text"]):
+                places, hashes = syncmers(text or "")
+                for at in range(0, len(places), _ROWS_AT_ONCE):
+                    some = slice(at, at + _ROWS_AT_ONCE)
+                    ids = batch["doc_id"].iloc[np.full(len(places[some]), row)].reset_index(drop=True)
+                    yield pd.DataFrame({"doc_id": ids, "place": places[some], "hash": hashes[some].view(np.int64)})
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(find, f"doc_id {id_type}, place long, hash long")
+
+
+def shared_passages(found: DataFrame, others: DataFrame) -> DataFrame:
+    """``doc_id, other_id, place, other_place, length``: passages that two tables' documents share.
+
+    Both tables hold :func:`anchors`. Common anchors at the same distance from each other in both
+    texts, with no gap between their k-mers, are one passage. Characters beyond a passage's outer
+    anchors don't count, and a text shorter than a k-mer counts as one k-mer.
+    """
+    pairs = found.join(others.select(F.col("doc_id").alias("other_id"), F.col("place").alias("other_place"), "hash"), "hash")
+    pairs = pairs.withColumn("shift", F.col("other_place") - F.col("place"))
+    along = Window.partitionBy("doc_id", "other_id", "shift").orderBy("place")
+    gap = F.coalesce(F.col("place") - F.lag("place").over(along) > KMER, F.lit(True))
+    return (
+        pairs.withColumn("begins", gap.cast("int"))
+        .withColumn("passage", F.sum("begins").over(along))
+        .groupBy("doc_id", "other_id", "shift", "passage")
+        .agg(F.min("place").alias("place"), F.min("other_place").alias("other_place"), F.max("place").alias("last"))
+        .select("doc_id", "other_id", "place", "other_place", (F.col("last") - F.col("place") + KMER).alias("length"))
+    )
 
 
 def with_successors(docs: DataFrame) -> DataFrame:
@@ -145,7 +175,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block = held = mark = None  # the row that waits for its successor, and its fingerprint
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for now, doc_id, text, guard in zip(batch["block"], batch["doc_id"], batch["text"], batch["guard"]):
                 found = fingerprint(text)
                 if held is not None and now == block:
@@ -159,7 +189,11 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
                             likeness(mark, after), likeness(mark, found),
                         )
                     )
+                    size += len(mark) + len(after)
                 held, block, mark = None if guard else (doc_id, text), now, found
+                if size > _CHARACTERS_AT_ONCE * 8:  # fingerprints are longer than their texts
+                    yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+                    rows, size = [], 0
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
