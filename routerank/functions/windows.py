@@ -22,3 +22,8 @@ def window_bounds() -> list[Column]:
         F.col("window.start").alias("windowStart"),
         F.col("window.end").alias("windowEnd"),
     ]
+
+
+def utc_day(time_col: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(time_col)) / 86400).cast("int"))

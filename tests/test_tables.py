@@ -4,7 +4,19 @@ import os
 
 import pytest
 
-from routerank.plans import connections, deliveries, feed_jobs, layouts, route_quality, route_rankings, window_rankings
+from routerank.plans import (
+    activity,
+    connections,
+    deliveries,
+    feed_jobs,
+    layouts,
+    return_routes,
+    route_quality,
+    route_rankings,
+    route_report,
+    shortest_trips,
+    window_rankings,
+)
 from routerank.schemas import ROUTE_FIELDS
 from tests.conftest import as_multiset, duck
 
@@ -17,6 +29,10 @@ CASES = [
     (deliveries.land_without_redeliveries, deliveries.LAND_WITHOUT_REDELIVERIES_SQL),
     (deliveries.landing_refresh_changes, deliveries.LANDING_REFRESH_CHANGES_SQL),
     (connections.destinations_with_one_change, connections.DESTINATIONS_WITH_ONE_CHANGE_SQL),
+    (shortest_trips.fewest_flights_from_top_sources, shortest_trips.FEWEST_FLIGHTS_SQL),
+    (return_routes.return_route_when_recorded, return_routes.RETURN_ROUTE_WHEN_RECORDED_SQL),
+    (activity.source_airport_bursts, activity.SOURCE_AIRPORT_BURSTS_SQL),
+    (route_report.route_report, route_report.ROUTE_REPORT_SQL),
     (layouts.project_route_schema, layouts.PROJECT_ROUTE_SCHEMA_SQL),
     (layouts.project_sorted_schema, layouts.PROJECT_SORTED_SCHEMA_SQL),
     (layouts.landed_routes_roundtrip, layouts.LANDED_ROUTES_ROUNDTRIP_SQL),
@@ -56,6 +72,20 @@ def test_query_equals_its_statement(spark, data_root, folder, query, sql):
     assert as_multiset(df.collect()) == as_multiset(expected)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_estimated_destinations_stay_close(spark, data_root, folder):
+    tables_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {folder} tables")
+    columns, expected = duck(tables_dir, activity.DESTINATIONS_OVER_DAYS_SQL)
+    df = activity.destinations_over_days(spark, tables_dir)
+    assert df.columns == columns
+    found = {tuple(row[:3]): row[3] for row in df.collect()}
+    exact = {tuple(row[:3]): row[3] for row in expected}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[key] - exact[key]) <= 0.1 * exact[key] for key in exact)
+
+
 def test_reshard_spreads_every_row_over_six_files(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.01")
     df = layouts.reshard_routes(spark, tables_dir)
