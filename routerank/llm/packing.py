@@ -8,7 +8,7 @@ and every piece then looks up its place by its number among the pieces of its le
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routerank.llm.tables import place_in_order, write_table
-from routerank.llm.token_codec import ID_BYTES, ID_TYPE, piece_encoder, tokenizer_json
+from routerank.llm.token_codec import piece_encoder, tokenizer_json
 from routerank.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -92,45 +92,43 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[Slot]:
 
 def token_pieces(
     docs: DataFrame, tokenizer_file: str = TOKENIZER_FILE, tokenizer_dir: str | None = None,
-    end_id: int = END_ID, capacity: int = SEQUENCE_TOKENS, with_ids: bool = True,
+    end_id: int = END_ID, capacity: int = SEQUENCE_TOKENS, with_ids: bool = True, keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Token ids of every document, ``end_id`` last, cut only where they exceed ``capacity``.
 
-    Returns ``doc_id, piece, start, length, ids_crc32`` and, if asked for, ``ids``. NULL and empty
+    Returns ``piece, start, length, ids_crc32`` after the columns ``keep``, and ``ids`` if asked for. NULL and empty
     texts have one piece with the end id. Rows that repeat a ``doc_id`` are documents of their own.
     """
     content = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer_dir, tokenizer_file))
-    end = np.array([end_id], ID_TYPE).tobytes()
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+    names = [*keep, "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(content.value)
-        step = capacity * ID_BYTES
         for batch in batches:
-            rows, parts = [], []
-            for row, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
-                ids += end
-                for at in range(0, len(ids), step):
-                    parts.append(ids[at : at + step])
-                    rows.append((row, at // step, at // ID_BYTES))
-            source, piece, start = np.array(rows, np.int64).reshape(-1, 3).T
-            lengths = np.array([len(p) // ID_BYTES for p in parts], np.int64)
-            columns = [
-                batch.column("doc_id").take(pa.array(source)),
-                pa.array(piece, pa.int32()),
-                pa.array(start),
-                pa.array(lengths),
-                pa.array([zlib.crc32(p) for p in parts], pa.int64()),
-            ]
-            if with_ids:
-                bounds = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
-                values = pa.array(np.frombuffer(b"".join(parts), np.int32))
-                columns.append(pa.ListArray.from_arrays(bounds, values))
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
-    return docs.select("doc_id", "text").mapInArrow(encode, schema + ", ids array<int>" * with_ids)
+            done = 0
+            for ids, stops in encoder.encode(batch.column("text"), end_id):
+                sizes = np.diff(stops, prepend=0)
+                pieces = -(-sizes // capacity)
+                row = np.repeat(np.arange(len(sizes)), pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                start = piece * capacity
+                lengths = np.minimum(sizes[row] - start, capacity)
+                bounds = np.append(0, np.cumsum(lengths))
+                columns = [
+                    *(batch.column(name).take(pa.array(done + row)) for name in keep),
+                    pa.array(piece, pa.int32()),
+                    pa.array(start),
+                    pa.array(lengths),
+                    pa.array([zlib.crc32(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64()),
+                ]
+                if with_ids:
+                    columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.view(np.int32))))
+                yield pa.RecordBatch.from_arrays(columns, names)
+                done += len(sizes)
+
+    kept = "".join(f"{name} {docs.schema[name].dataType.simpleString()}, " for name in keep)
+    schema = f"{kept}piece int, start long, length long, ids_crc32 long"
+    return docs.select(*keep, "text").mapInArrow(encode, schema + ", ids array<int>" * with_ids)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -171,6 +169,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     ).select(*pieces.columns, "_slot.sequence_id", "_slot.offset")
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The packed sequences themselves: every piece with its token ``ids``, ``sequence_id`` and ``offset``.
+
+    Rows of ``docs`` that repeat a document are told apart by ``copy``. A sequence is the ids of its
+    pieces by ``offset``; a document is the ids of its pieces by ``start``. The ids wait in the written
+    pieces while places are found, and join them at the end.
+    """
+    copies = docs.withColumn("copy", F.monotonically_increasing_id())
+    pieces = write_table(token_pieces(copies, keep=["doc_id", "copy"]), "pieces")
+    return pack_pieces(pieces.drop("ids")).join(pieces.select("copy", "piece", "ids"), ["copy", "piece"])
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of at most 4096 tokens."""
     docs = read_table(spark, tables_dir, "documents")

@@ -1,9 +1,10 @@
 """Fast exact encoding with the ``tokenizers`` library, for BPE files that split at white space.
 
-Such a tokenizer encodes each stretch between white space on its own, so a text's ids are the
-joined ids of its pieces. Words recur, so each worker remembers the pieces it has encoded and asks
-the library only for new ones, many at a time. The memory is bounded and changes no result. Added
-tokens such as ``<|endoftext|>`` cut across pieces, so a text that holds one is encoded whole.
+Such a tokenizer encodes each stretch between white space on its own, so a text's ids are the joined
+ids of its pieces. Words recur: Arrow finds the different ones of some megabytes of text, each
+worker remembers the pieces it has encoded, and the library gets only new ones, all in one call.
+When the memory is full, what the text at hand doesn't use is forgotten; this changes no result.
+Added tokens such as ``<|endoftext|>`` cut across pieces, so a text that holds one is encoded whole.
 """
 
 from __future__ import annotations
@@ -11,15 +12,19 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from routerank.llm.worker_memory import keep
+
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
-MAX_REMEMBERED = 200_000
+MAX_REMEMBERED = 300_000
+CHUNK_BYTES = 4 << 20
 
 # Unicode White_Space, which the tokenizers' patterns mean by \s.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -28,23 +33,8 @@ _LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
 _WORD = f"[{_LATIN}]+(?![A-Za-z\x80-\U0010ffff])"
 
 
-class _Memory(dict):
-    """Pieces and their ids. When it is full, what was used since the last time stays at hand."""
-
-    earlier: dict[str, bytes] = {}
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = self.earlier[piece]
-        return ids
-
-    def make_room(self) -> None:
-        if len(self) > MAX_REMEMBERED:
-            self.earlier = dict(self)
-            self.clear()
-
-
 class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, held as bytes."""
+    """Encodes texts to unsigned 32-bit ids."""
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -52,31 +42,71 @@ class PieceEncoder:
         self._holds_added = re.compile("|".join(added) or "(?!)").search
         self._keeps_space = self._encode("a b").ids != self._encode("a").ids + self._encode("b").ids
         pieces = f"{_WORD}|[^{_SPACE}]+"
+        whole = "|".join(added)
         if self._keeps_space:
             pieces = f" ?{_WORD}| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
             self._token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
             for token, token_id in self._tokenizer.get_vocab().items():
                 self._token_bytes[token_id] = len(token)  # byte-level: one character per byte
+            # In longer white space, a blank may belong to what is before it.
+            whole = "|".join([*added, f"[{_SPACE}] (?:[{_SPACE}]|$)"])
+        self._whole = whole
         self._split = re.compile(pieces).findall
-        self._known = _Memory()
+        self._known: dict[str, bytes] = {}
 
     def _encode(self, text: str):
         return self._tokenizer.encode(text, add_special_tokens=False)
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids of each text; None is the empty text."""
-        for text in texts:
-            if self._holds_added(text or ""):
-                yield np.array(self._encode(text).ids, ID_TYPE).tobytes()
-                continue
-            pieces = self._split(text or "")
-            try:
-                yield b"".join(map(self._known.__getitem__, pieces))
-            except KeyError:
-                self._known.make_room()
-                earlier = self._known.earlier
-                self._learn([p for p in set(pieces) if p not in self._known and p not in earlier])
-                yield b"".join(map(self._known.__getitem__, pieces))
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of some texts at a time, each with ``end_id`` after it, and where each text's end.
+
+        A NULL text has the end id alone.
+        """
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < len(texts):
+            before = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, before + CHUNK_BYTES, "right")))
+            yield self._encode_chunk(pc.fill_null(texts.slice(start, end - start), ""), end_id)
+            start = end
+
+    def _encode_chunk(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        # A word between blanks has the same ids everywhere, but for a text's first, which has no blank.
+        is_whole = pc.match_substring_regex(texts, self._whole) if self._whole else pa.repeat(False, len(texts))
+        words = pc.split_pattern(pc.if_else(is_whole, "", texts), " ")
+        sizes = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = np.cumsum(sizes + 1) - 1
+        firsts = ends - sizes
+        coded = pc.list_flatten(words).dictionary_encode()
+        blank = " " if self._keeps_space else ""
+        forms = [blank + word for word in coded.dictionary.to_pylist()]
+        first_forms = pc.if_else(is_whole, texts, pc.list_element(words, 0)).dictionary_encode()
+        ids = self._ids_of([*forms, *first_forms.dictionary.to_pylist()])
+        form = np.full(len(coded) + len(texts), len(ids))
+        inner = np.ones(len(form), bool)
+        inner[ends] = False
+        form[inner] = coded.indices.to_numpy()
+        form[firsts] = len(forms) + first_forms.indices.to_numpy()
+        ids.append(np.array([end_id], ID_TYPE).tobytes())
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // ID_BYTES
+        starts, table = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(ids), ID_TYPE)
+        counts = lengths[form]
+        stops = np.cumsum(counts)
+        return table[np.arange(stops[-1]) + np.repeat(starts[form] - stops + counts, counts)], stops[ends]
+
+    def _ids_of(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, from those of its pieces."""
+        split = [None if self._holds_added(text) else self._split(text) for text in texts]
+        pieces = set().union(*filter(None, split))
+        new = pieces.difference(self._known)
+        if len(self._known) + len(new) > MAX_REMEMBERED:
+            self._known = {piece: self._known[piece] for piece in pieces - new}
+        self._learn(list(new))
+        known = self._known.__getitem__
+        return [
+            np.array(self._encode(text).ids, ID_TYPE).tobytes() if parts is None else b"".join(map(known, parts))
+            for text, parts in zip(texts, split)
+        ]
 
     def _learn(self, pieces: list[str]) -> None:
         blank = [p for p in pieces if p.isspace()]
@@ -102,10 +132,9 @@ class PieceEncoder:
             self._known[piece] = data[a:b]
 
 
-@lru_cache(maxsize=2)
 def piece_encoder(tokenizer_json: str) -> PieceEncoder:
-    """The worker's encoder for a tokenizer file's content; it lives as long as the worker."""
-    return PieceEncoder(tokenizer_json)
+    """The worker's encoder for a tokenizer file's content."""
+    return keep(("encoder", tokenizer_json), lambda: PieceEncoder(tokenizer_json))
 
 
 def tokenizer_json(folder: str | None, name: str) -> str:

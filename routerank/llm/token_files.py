@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routerank.llm.tables import total_before, write_table
-from routerank.llm.token_codec import ID_BYTES, ID_TYPE, piece_encoder, tokenizer_json
+from routerank.llm.token_codec import ID_TYPE, piece_encoder, tokenizer_json
 from routerank.sources.tables import read_table
 from routerank.workspace import new_run_dir
 
@@ -38,24 +38,28 @@ def write_token_files(
     """Write every document's token ids, and ``end_id`` after them, as ``doc_id, ids``.
 
     NULL and empty texts hold the end id alone. Documents with a NULL ``doc_id`` come first.
-    Rows that repeat a ``doc_id`` are all kept, ordered by their text.
+    Rows that repeat a ``doc_id`` are all kept, ordered by a hash of their text.
     """
     content = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer_dir, tokenizer_file))
-    end = np.array([end_id], ID_TYPE).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(content.value)
         for batch in batches:
-            coded = [ids + end for ids in encoder.encode(batch.column("text").to_pylist())]
-            bounds = np.concatenate([[0], np.cumsum([len(ids) // ID_BYTES for ids in coded])])
-            values = pa.array(np.frombuffer(b"".join(coded), np.int32))
-            ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
-
-    # The texts are ordered before they are encoded: they are smaller than their ids.
-    ordered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+            done = 0
+            for ids, stops in encoder.encode(batch.column("text"), end_id):
+                bounds = pa.array(np.append(0, stops), pa.int32())
+                column = pa.ListArray.from_arrays(bounds, pa.array(ids.view(np.int32)))
+                doc_ids = batch.column("doc_id").slice(done, len(stops))
+                yield pa.RecordBatch.from_arrays([doc_ids, column], ["doc_id", "ids"])
+                done += len(stops)
+
+    # The texts are ordered before they are encoded: they are smaller than their ids. Spark samples what
+    # it cuts ranges by, so that is the id and a hash, never a text.
+    text = F.coalesce("text", F.lit(""))
+    order = ["doc_id", "_hash"]
+    ordered = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("_hash")).repartitionByRange(*order)
     id_type = ordered.schema["doc_id"].dataType.simpleString()
-    ordered.orderBy("doc_id", "text").mapInArrow(
+    ordered.sortWithinPartitions(*order).drop("_hash").mapInArrow(
         encode, f"doc_id {id_type}, ids array<int>"
     ).write.options(**ORC_OPTIONS).orc(path)
 

@@ -12,11 +12,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routerank.llm.token_codec import ID_BYTES, piece_encoder, tokenizer_json
+from routerank.llm.token_codec import piece_encoder, tokenizer_json
 from routerank.llm.tables import write_table
 from routerank.sources.tables import read_table
 from routerank.workspace import new_run_dir
@@ -34,7 +36,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str = TOKENIZER_FILE, tokenize
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = piece_encoder(content.value)
         for batch in batches:
-            tokens = [len(ids) // ID_BYTES for ids in encoder.encode(batch.pop("text").tolist())]
+            texts = pa.array(batch.pop("text"), pa.string(), from_pandas=True)
+            # Every text has an end id, which doesn't count.
+            counts = [np.diff(stops, prepend=0) - 1 for _, stops in encoder.encode(texts, 0)]
+            tokens = np.concatenate(counts) if counts else []
             yield batch.assign(tokenizer=tokenizer_file, documents=1, tokens=tokens)
 
     columns = [F.col("doc_id").cast("long").alias("doc_id"), "source", "lang", "text"]

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routerank.llm.tables import write_table
+from routerank.llm.worker_memory import keep
 from routerank.sources.tables import read_table
 
 FEATURE_BITS = 22
@@ -28,7 +29,6 @@ STEM_LETTERS = (4, 5, 6, 7)
 _LETTERS = re.compile(r"[^\W\d_]+")
 _BIGRAM, _SKIPGRAM = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
 _MAX_REMEMBERED = 100_000
-_forms: dict[str, bytes] = {}
 
 
 def _hash(word: str) -> int:
@@ -37,12 +37,13 @@ def _hash(word: str) -> int:
 
 def _word_forms(words: set[str]) -> np.ndarray:
     """Hashes of words and of their stems; recurring words are looked up."""
-    if len(_forms) > _MAX_REMEMBERED:
-        _forms.clear()
-    for word in [w for w in words if w not in _forms]:
+    forms: dict[str, bytes] = keep("word forms", dict)
+    if len(forms) > _MAX_REMEMBERED:
+        forms.clear()
+    for word in [w for w in words if w not in forms]:
         hashes = [_hash(word), *(_hash(word[:n]) for n in STEM_LETTERS if n < len(word))]
-        _forms[word] = b"".join([h.to_bytes(4, "little") for h in hashes])
-    return np.frombuffer(b"".join(map(_forms.__getitem__, words)), "<u4")
+        forms[word] = b"".join([h.to_bytes(4, "little") for h in hashes])
+    return np.frombuffer(b"".join(map(forms.__getitem__, words)), "<u4")
 
 
 def features(text: str | None) -> np.ndarray:
@@ -56,7 +57,7 @@ def features(text: str | None) -> np.ndarray:
     pairs = one[:-1] * _BIGRAM + one[1:]
     skips = one[:-2] * _SKIPGRAM + one[2:]
     seen = np.concatenate([_word_forms(set(words)), pairs, skips])
-    return np.unique(seen >> np.uint32(32 - FEATURE_BITS)).astype(np.int64)
+    return np.unique(seen >> np.uint32(32 - FEATURE_BITS)).astype(np.int32)
 
 
 @dataclass
@@ -123,20 +124,19 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
             yield batch[["doc_id", "toxic"]].assign(at=[features(t) for t in batch["text"]])
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [(a.astype(np.int32), y) for b in batches for a, y in zip(b["at"], b["toxic"])]
+        rows = [(a, y) for b in batches for a, y in zip(b["at"], b["toxic"])]
         model = Ftrl()
         for _ in range(passes):
             for at, label in rows:
                 model.learn(at, label)
-        weights = model.weights(slice(None))
-        kept = np.flatnonzero(weights)
-        yield pd.DataFrame({"feature": kept, "weight": weights[kept]})
+        kept = np.flatnonzero(np.abs(model.z) > model.l1)
+        yield pd.DataFrame({"feature": kept, "weight": model.weights(kept)})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     examples = (
         docs.select("doc_id", "text")
         .join(sample, "doc_id")
-        .mapInPandas(extract, f"doc_id {id_type}, toxic int, at array<long>")
+        .mapInPandas(extract, f"doc_id {id_type}, toxic int, at array<int>")
     )
     ordered = write_table(examples, "examples").repartition(1).sortWithinPartitions(
         F.xxhash64("doc_id", F.lit(1)), "doc_id"
