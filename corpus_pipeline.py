@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from routerank.llm.mixing import mix_documents
-from routerank.llm.packing import pack_pieces, token_pieces
+from routerank.llm.packing import training_sequences
 from routerank.llm.simhash import keep_one_per_group
 from routerank.llm.surrogates import replace_entities
 from routerank.llm.tables import write_table
@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences."""
-    return pack_pieces(write_table(token_pieces(docs, with_ids=False), "pieces"))
+    """The training sequences: every piece's token ids and its place in a sequence."""
+    return training_sequences(docs)
 
 
 STAGES = [
