@@ -1,8 +1,8 @@
 """Replace personal data by surrogates: same entity, same surrogate; other entity, other surrogate.
 
 Everything is DataFrame expressions. A surrogate is drawn from a keyed hash of the entity and laid
-out like the original: phone and card numbers keep their punctuation, names their title, gender,
-script and capitals. The different entities of the corpus are checked for collisions. Those that
+out like the original: phone and card numbers keep their punctuation, cards a right check digit, names
+their title, gender, script and capitals. The different entities of the corpus are checked for collisions. Those that
 lose get another draw, and only documents that hold one of them need a join.
 
 A title reveals a person's names; they are then replaced wherever the document repeats them with a
@@ -11,6 +11,7 @@ capital, with or without a title.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from routerank.llm.tables import write_table
 from routerank.sources.tables import read_table
 
+SECRET_SETTING = "spark.routerank.surrogates.secret"
 _MALE = r"Mr|Herr|Monsieur|Sr|Señor|Sir|Г-н|г-н"
 _FEMALE = r"Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|Г-жа|г-жа"
 _NEUTRAL = r"Mx|Dr|Prof"
@@ -37,8 +39,9 @@ PATTERNS = {
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "secret": rf"(?<![A-Za-z0-9_\-])(?:{_KEY_FORMATS}"
     r"|(?=[A-Za-z_\-]*+\d)(?=[\d_\-]*+[A-Za-z])[A-Za-z0-9_\-]{24,}+)",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "card": r"(?<![\d\-])\d{4}(?:[ \-]?\d{4}){2}[ \-]?\d{1,7}(?!\d)",
+    # Not a version such as "version 10.2.3.4" or "v10.2.3.4".
+    "ip": r"(?<![\d.])(?<!\b(?:[Vv]ersion|[Vv]\.?) ?)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "card": r"(?:(?<![\p{L}\p{N}])[Cc]ard(?: number| no\.?)?:? )?+(?<![\d\-])\d{4}(?:[ \-]?\d{4}){2}[ \-]?\d{1,7}(?!\d)",
     "ssn": r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])",
     "phone": r"(?<![\p{L}\d+])(?:\+\d{1,3}[ .\-]?(?:\(\d{1,4}\)[ .\-]?)?\d{2,4}(?:[ .\-]?\d{2,4}){1,4}"
     r"|\(\d{3}\) ?\d{3}[ .\-]\d{4}|\d{3}[ .\-]\d{3}[ .\-]\d{4}"
@@ -71,18 +74,58 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, r"\D", "")
+
+
+def _fold(text: Column, step: Callable[[Column, Column, Column], Column]) -> Column:
+    """Go through a text's characters from the left: ``step(total, character, place)``, from 0."""
+    places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(places, F.lit(0), lambda total, place: step(total, F.substr(text, place, F.lit(1)), place))
+
+
+def _card_sum(number: Column) -> Column:
+    """The weighted digit sum of a card number; it ends in 0 if the check digit is right."""
+
+    def step(total: Column, character: Column, place: Column) -> Column:
+        digit = character.cast("int")
+        doubled = digit * 2 - F.when(digit > 4, 9).otherwise(0)
+        return total + F.when(place % 2 == 0, doubled).otherwise(digit)
+
+    return _fold(F.reverse(number), step)
+
+
+def _account_remainder(iban: Column) -> Column:
+    """The remainder by 97 of an account number written in digits; it is 1 if the check digits are right."""
+
+    def step(total: Column, character: Column, place: Column) -> Column:
+        digit = character.rlike(r"^\d$")
+        value = F.ascii(character) - F.when(digit, 48).otherwise(55)
+        return (total * F.when(digit, 10).otherwise(100) + value) % 97
+
+    return _fold(F.concat(F.substr(iban, F.lit(5)), F.left(iban, F.lit(4))), step)
+
+
 def _kind(found: Column) -> Column:
-    """The kind of a found entity: the first whose pattern matches it whole."""
+    """The kind of a found entity: the first whose pattern matches it whole; NULL if it is none after all.
+
+    Card and account numbers must have right check digits, unless the text calls the number a card. A secret must have a long run of mixed
+    letters and digits, which titles in addresses and UUIDs don't have.
+    """
+    checks = {
+        "card": lambda: found.rlike("^[Cc]ard") | (_card_sum(_digits(found)) % 10 == 0),
+        "iban": lambda: _account_remainder(F.regexp_replace(found, " ", "")) == 1,
+        "secret": lambda: found.rlike(rf"^(?:{_KEY_FORMATS})|(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{{16}}"),
+    }
     chosen = F.lit(None).cast("string")
     for kind, pattern in reversed(PATTERNS.items()):
-        chosen = F.when(found.rlike(f"^(?:{pattern})$"), F.lit(kind)).otherwise(chosen)
+        matches = found.rlike(f"^(?:{pattern})$")
+        if kind in checks:
+            matches = F.when(matches, checks[kind]()).otherwise(False)
+        chosen = F.when(matches, F.lit(kind)).otherwise(chosen)
     return chosen
 
 
-def _digits(text: Column) -> Column:
-    return F.regexp_replace(text, r"\D", "")
-
-
 def _dialling_prefix(found: Column) -> Column:
     """A phone number's digits before the national ones: calling code and trunk 0, as far as written."""
     dialled = F.regexp_replace(found, r"[^\d+]", "")
@@ -115,7 +158,8 @@ def _keys_of_kind(found: Column, kind: Column) -> Column:
         .when(kind.isin(*_DIGIT_KINDS), _digits(found))
         .otherwise(F.lower(F.when(kind == "iban", F.regexp_replace(found, " ", "")).otherwise(found)))
     )
-    return F.when(kind == "person", _person_words(found)).otherwise(F.array(F.concat(kind, F.lit(":"), value)))
+    keys = F.when(kind == "person", _person_words(found)).otherwise(F.array(F.concat(kind, F.lit(":"), value)))
+    return F.when(kind.isNotNull(), keys).otherwise(F.array().cast("array<string>"))
 
 
 def _nibbles(key: Column, draw: Column, secret: str) -> Column:
@@ -143,6 +187,10 @@ def _spelled(nibbles: Column, syllables: str) -> Column:
     return F.concat(*[F.get(table, place) for place in places])
 
 
+def _with_check_digit(body: Column) -> Column:
+    return F.concat(body, ((10 - _card_sum(F.concat(body, F.lit("0"))) % 10) % 10).cast("string"))
+
+
 def surrogate_core(key: Column, draw: Column, secret: str) -> Column:
     """An entity's surrogate before it is laid out; different cores give different surrogates."""
     kind, value = F.substring_index(key, ":", 1), F.element_at(F.split(key, ":"), -1)
@@ -161,6 +209,7 @@ def surrogate_core(key: Column, draw: Column, secret: str) -> Column:
     number = _decimal(nibbles, F.length(value) + F.floor(draw / _DRAWS_PER_LENGTH).cast("int"))
     return (
         F.when(kind == "phone", F.regexp_replace(number, "^0", "5"))  # a 0 would read as a trunk 0
+        .when(kind == "card", _bound(F.left(number, F.length(number) - 1), _with_check_digit))
         .when(kind.isin(*_DIGIT_KINDS), number)
         .when(kind == "email", F.concat(letters, F.lit("@example."), F.when(value.rlike(r"\.(com|net|org)$"), F.right(value, F.lit(3))).otherwise("org")))
         .when(kind == "ip", F.concat_ws(".", *octets))
@@ -213,9 +262,11 @@ def _drawn(key: Column, draws: Column, secret: str) -> Column:
 def _surrogate_of_kind(found: Column, kind: Column, draws: Column, secret: str) -> Column:
     cores = F.transform(_keys_of_kind(found, kind), lambda key: _drawn(key, draws, secret))
     return (
-        F.when(kind == "person", F.concat_ws(" ", F.substring_index(found, " ", 1), F.transform(cores, F.initcap)))
+        F.when(kind.isNull(), found)
+        .when(kind == "person", F.concat_ws(" ", F.substring_index(found, " ", 1), F.transform(cores, F.initcap)))
         .when(kind.isin("email", "ip"), cores[0])
         .when(kind == "phone", _laid_out(found, F.concat(_dialling_prefix(found), cores[0])))
+        .when(kind == "card", F.concat(F.regexp_extract(found, r"^\D*", 0), _laid_out(F.regexp_replace(found, r"^\D+", ""), cores[0])))
         .when(kind == "iban", F.concat(F.left(found, F.lit(2)), _laid_out(F.substr(found, F.lit(3)), cores[0])))
         .otherwise(_laid_out(found, cores[0]))
     )
@@ -233,15 +284,24 @@ def _revealed_names(found: Column, draws: Column, secret: str) -> Column:
 
 
 def _without_names(text: Column, names: Column) -> Column:
-    """A stretch of text with the revealed names replaced; of people who share one, the first counts."""
-    replaced = F.zip_with(
-        F.split(text, _NAME_WORD, -1),
-        F.regexp_extract_all(text, F.lit(_NAME_WORD), 0),
-        lambda gap, word: F.concat(
-            gap, F.coalesce(F.get(names["name"], F.array_position(names["word"], F.lower(word)).cast("int") - 1), word, F.lit(""))
-        ),
+    """A stretch of text with the revealed names replaced; of people who share one, the first counts.
+
+    A name right before another capitalized word that is no revealed name belongs to something else,
+    such as a party or a street named alike, and stays.
+    """
+    gaps, words = F.split(text, _NAME_WORD, -1), F.regexp_extract_all(text, F.lit(_NAME_WORD), 0)
+    looked_up = F.transform(
+        words, lambda word: F.get(names["name"], F.array_position(names["word"], F.lower(word)).cast("int") - 1)
     )
-    return F.when(F.size(names) > 0, F.array_join(replaced, "")).otherwise(text)
+
+    def replace(found: Column) -> Column:
+        def pick(word: Column, i: Column) -> Column:
+            part_of_other = (F.get(gaps, i + 1) == " ") & (i + 1 < F.size(words)) & F.get(found, i + 1).isNull()
+            return F.concat(F.get(gaps, i), F.when(part_of_other, word).otherwise(F.coalesce(F.get(found, i), word)))
+
+        return F.concat(F.array_join(F.transform(words, pick), ""), F.element_at(gaps, -1))
+
+    return F.when(F.size(names) > 0, _bound(looked_up, replace)).otherwise(text)
 
 
 def found_entities(text: Column) -> Column:
@@ -320,6 +380,15 @@ def replace_entities(docs: DataFrame, secret: str) -> DataFrame:
     )
 
 
-def documents_with_surrogates(spark: SparkSession, tables_dir: str, secret: str = "surrogates") -> DataFrame:
-    """The whole ``documents`` table with personal data and secrets replaced."""
-    return replace_entities(read_table(spark, tables_dir, "documents"), secret)
+def surrogate_secret(spark: SparkSession) -> str:
+    """The key of all surrogates, from the session's ``spark.routerank.surrogates.secret``.
+
+    Without that setting every call draws a new key, so nobody can trace surrogates back, and
+    another run gives others.
+    """
+    return spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
+
+
+def documents_with_surrogates(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """The whole ``documents`` table with personal data and secrets replaced; see ``surrogate_secret``."""
+    return replace_entities(read_table(spark, tables_dir, "documents"), secret or surrogate_secret(spark))
