@@ -43,8 +43,11 @@ TAG_WORDS = "spdx license identifier"
 # How freely text under a licence may be reused: 1 without conditions beyond credit, 0 not at all.
 FREEDOM = {
     "mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "boost": 1.0, "cc0": 1.0,
-    "public-domain": 1.0, "cc-by": 0.9, "mpl": 0.6, "epl": 0.6, "lgpl": 0.5, "cc-by-sa": 0.4,
+    "public-domain": 1.0, "cc-by": 0.9, "mpl": 0.6, "lgpl": 0.5, "cc-by-sa": 0.4,
     "gpl": 0.3, "agpl": 0.2, "cc-by-nd": 0.2, "cc-by-nc": 0.1, "proprietary": 0.0,
+    "0bsd": 1.0, "bsl": 1.0, "ncsa": 1.0, "postgresql": 1.0, "psf": 1.0, "python": 1.0, "unlicense": 1.0,
+    "wtfpl": 1.0, "x11": 1.0, "zlib": 1.0, "artistic": 0.6, "cddl": 0.6, "lppl": 0.6, "ms-pl": 0.6,
+    "ofl": 0.6, "epl": 0.6, "eupl": 0.4,
 }
 UNKNOWN_FREEDOM = 0.0
 # An exception lifts part of a licence's conditions.
@@ -59,11 +62,14 @@ _TAG = re.compile(rb"spdx-license-identifier[ \t]*:?[ \t]*([^\r\n]*)", re.IGNORE
 _TERM = re.compile(r"[()]|[a-z0-9][a-z0-9.+\-]*")
 
 
-def licence_label(identifier: str) -> str:
-    """The family of a licence identifier: ``gpl-2.0-only`` is ``gpl``, ``bsd-3-clause`` is ``bsd``."""
+def licence_label(identifier: str) -> str | None:
+    """The family of a licence identifier: ``gpl-2.0-only`` is ``gpl``, ``bsd-3-clause`` is ``bsd``.
+
+    None for anything else, such as the next words of a sentence.
+    """
     name = identifier.strip("+.-")
     families = [f for f in FREEDOM if name == f or name.startswith(f"{f}-")]
-    return max(families, key=len, default=name)
+    return max(families, key=len, default=None)
 
 
 def evaluate_expression(text: str) -> tuple[set[str], float]:
@@ -71,7 +77,7 @@ def evaluate_expression(text: str) -> tuple[set[str], float]:
 
     ``or`` leaves the choice, so the freer side counts; ``and`` binds to both, so the stricter side
     does; ``with`` adds an exception to a licence. Parsing ends where the text stops being an
-    expression. A broken expression gives what its whole part gives; an empty one gives no label.
+    expression of known licences. A broken expression gives what its whole part gives; an empty one gives no label.
     """
     values: list[float] = []
     waiting: list[str] = []
@@ -89,15 +95,15 @@ def evaluate_expression(text: str) -> tuple[set[str], float]:
         if operand_next:
             if term == "(":
                 waiting.append(term)
-            elif term == ")" or term in _PRECEDENCE:
-                break
-            else:
-                if exception_next:
-                    values.append(EXCEPTION_LIFT)
-                else:
-                    labels.add(licence_label(term))
-                    values.append(FREEDOM.get(licence_label(term), UNKNOWN_FREEDOM))
+            elif exception_next and "exception" in term:
+                values.append(EXCEPTION_LIFT)
                 operand_next = exception_next = False
+            elif not exception_next and (label := licence_label(term)):
+                labels.add(label)
+                values.append(FREEDOM[label])
+                operand_next = False
+            else:
+                break
         elif term in _PRECEDENCE:
             while waiting and waiting[-1] != "(" and _PRECEDENCE[waiting[-1]] >= _PRECEDENCE[term]:
                 reduce()
