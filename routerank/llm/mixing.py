@@ -1,7 +1,9 @@
 """Mix sources to target weights by repeating or thinning their documents.
 
 A source's rate is its target share of words divided by its own words. Each document is emitted
-``floor(rate)`` times, plus once more if its hash-seeded draw falls below the rate's fraction.
+``floor(rate)`` times, plus once more if its hash-seeded draw falls below the rate's fraction. That
+limit is then moved to where the words drawn come closest to the target, which matters for sources
+with few documents.
 Everything is DataFrame expressions: words are summed per source before the shuffle, so a source
 with a third of the corpus is no heavier than any other.
 """
@@ -10,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routerank.llm.tables import place_in_order, write_table
@@ -19,6 +21,8 @@ from routerank.sources.tables import read_table
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 CYCLE_WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
+DRAW_BITS = 16
+DRAWS = 1 << DRAW_BITS
 
 
 def word_count(text: Column) -> Column:
@@ -60,10 +64,39 @@ def share_targets(weighted: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFr
     return sources.withColumn("target", F.least(ceiling, F.col("weight") * F.lit(level)))
 
 
-def copies_to_take(rate: Column, seed: int, *identity: Column) -> Column:
-    """``floor(rate)``, plus 1 if the hash-seeded draw of these columns is below the fraction."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / F.lit(float(1 << 53))
-    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
+def _draw(seed: int) -> Column:
+    """A document's hash-seeded draw, a whole number below ``DRAWS``."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source"), 64 - DRAW_BITS)
+
+
+def source_targets(
+    sized: DataFrame, weights: Sequence[int] = CYCLE_WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0
+) -> DataFrame:
+    """Per source of documents with ``doc_id, source, size``: its words, target and draw limit.
+
+    Words are summed per source and draw, so the limits need no second look at the documents. A
+    source has at most as many different draws as ``DRAWS``, however many documents it holds.
+    """
+    drawn = sized.groupBy("source", _draw(seed).alias("draw")).agg(F.sum("size").alias("words"))
+    drawn = write_table(drawn, "draws")
+    sizes = drawn.groupBy("source").agg(F.sum("words").alias("source_size"))
+    targets = write_table(share_targets(cycle_weights(sizes, weights), max_repeats), "targets")
+    once = F.floor(F.col("target") / F.col("source_size"))
+    left = F.when(F.col("source_size") > 0, F.col("target") - once * F.col("source_size")).otherwise(0.0)
+    per_source = targets.select(F.col("source").alias("_source"), left.alias("left"))
+    upto = F.sum("words").over(Window.partitionBy("source").orderBy("draw"))
+    missed = F.abs(F.col("upto") - F.col("left"))
+    limits = (
+        drawn.withColumn("upto", upto)
+        .join(per_source, F.col("source").eqNullSafe(F.col("_source")))
+        .where(missed < F.col("left"))
+        .groupBy(F.col("source").alias("_source"))
+        .agg(F.min(F.struct(missed.alias("missed"), "draw"))["draw"].alias("_limit"))
+    )
+    return (
+        targets.join(limits, F.col("source").eqNullSafe(F.col("_source")), "left")
+        .select("source", "source_size", "target", F.coalesce("_limit", F.lit(-1)).alias("draw_limit"))
+    )
 
 
 def with_copies(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
@@ -72,21 +105,15 @@ def with_copies(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFram
     The draw depends on ``doc_id``, ``source`` and ``seed`` alone, so reruns take the same
     documents, and rows that repeat a document share its fate. NULL is a source like any other.
     """
-    per_source = targets.select(F.col("source").alias("_source"), "source_size", "target")
+    per_source = targets.withColumnRenamed("source", "_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     return (
         sized.join(per_source, sized["source"].eqNullSafe(per_source["_source"]), "left")
-        .drop("_source")
-        .withColumn("copies", copies_to_take(rate, seed, F.col("doc_id"), F.col("source")))
+        .withColumn("copies", F.floor(rate) + (_draw(seed) <= F.col("draw_limit")).cast("long"))
+        .drop("_source", "draw_limit")
     )
 
 
-def source_targets(sized: DataFrame, weights: Sequence[int], max_repeats: int) -> DataFrame:
-    """Target words of every source of documents with ``source, size``."""
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    return share_targets(cycle_weights(sizes, weights), max_repeats)
-
-
 def mix_documents(
     docs: DataFrame,
     weights: Sequence[int] = CYCLE_WEIGHTS,
@@ -98,7 +125,7 @@ def mix_documents(
     Documents without words are kept once: they weigh nothing in any mix.
     """
     size = word_count(F.col("text"))
-    targets = source_targets(docs.select("source", size.alias("size")), weights, max_repeats)
+    targets = source_targets(docs.select("doc_id", "source", size.alias("size")), weights, max_repeats, seed)
     packed = docs.select("doc_id", "source", size.alias("size"), F.struct("*").alias("row"))
     copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.col("copies")).cast("int")
     return (
@@ -118,7 +145,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     sized = write_table(
         docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes"
     )
-    mixed = with_copies(sized, source_targets(sized, CYCLE_WEIGHTS, MAX_REPEATS))
+    mixed = with_copies(sized, source_targets(sized))
     return mixed.select(
         "doc_id",
         "size",
