@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routerank.llm.mixing import mix_documents
 from routerank.llm.packing import training_sequences
 from routerank.llm.simhash import keep_one_per_group
-from routerank.llm.surrogates import replace_entities
+from routerank.llm.surrogates import replace_entities, surrogate_secret
 from routerank.llm.tables import write_table
 from routerank.llm.toxicity import without_toxic
 from routerank.sources.tables import read_table
@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The same documents with surrogates for personal data and secrets."""
-    return replace_entities(docs, secret="corpus")
+    return replace_entities(docs, surrogate_secret(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
