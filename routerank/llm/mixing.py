@@ -93,10 +93,11 @@ def source_targets(
         .groupBy(F.col("source").alias("_source"))
         .agg(F.min(F.struct(missed.alias("missed"), "draw"))["draw"].alias("_limit"))
     )
-    return (
-        targets.join(limits, F.col("source").eqNullSafe(F.col("_source")), "left")
-        .select("source", "source_size", "target", F.coalesce("_limit", F.lit(-1)).alias("draw_limit"))
+    limited = targets.join(limits, F.col("source").eqNullSafe(F.col("_source")), "left").select(
+        "source", "source_size", "target", F.coalesce("_limit", F.lit(-1)).alias("draw_limit")
     )
+    # Written, so that Spark knows how small it is and needn't shuffle the documents to join it.
+    return write_table(limited, "limits")
 
 
 def with_copies(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:

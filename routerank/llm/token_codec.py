@@ -24,7 +24,7 @@ from routerank.llm.worker_memory import keep
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 MAX_REMEMBERED = 300_000
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 # Unicode White_Space, which the tokenizers' patterns mean by \s.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -81,7 +81,7 @@ class PieceEncoder:
         blank = " " if self._keeps_space else ""
         forms = [blank + word for word in coded.dictionary.to_pylist()]
         first_forms = pc.if_else(is_whole, texts, pc.list_element(words, 0)).dictionary_encode()
-        ids = self._ids_of([*forms, *first_forms.dictionary.to_pylist()])
+        ids = self._ids_of([*forms, *first_forms.dictionary.to_pylist()], len(forms))
         form = np.full(len(coded) + len(texts), len(ids))
         inner = np.ones(len(form), bool)
         inner[ends] = False
@@ -94,19 +94,28 @@ class PieceEncoder:
         stops = np.cumsum(counts)
         return table[np.arange(stops[-1]) + np.repeat(starts[form] - stops + counts, counts)], stops[ends]
 
-    def _ids_of(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, from those of its pieces."""
-        split = [None if self._holds_added(text) else self._split(text) for text in texts]
-        pieces = set().union(*filter(None, split))
-        new = pieces.difference(self._known)
-        if len(self._known) + len(new) > MAX_REMEMBERED:
-            self._known = {piece: self._known[piece] for piece in pieces - new}
+    def _ids_of(self, texts: list[str], first_whole: int) -> list[bytes]:
+        """The ids of each text, from those of its pieces; added tokens occur from ``first_whole`` on only."""
+        known = self._known
+        found = list(map(known.get, texts))  # most words are one piece
+        split = {
+            i: None if i >= first_whole and self._holds_added(texts[i]) else self._split(texts[i])
+            for i, ids in enumerate(found)
+            if ids is None
+        }
+        pieces = set().union(*filter(None, split.values()))
+        new = pieces.difference(known)
+        if len(known) + len(new) > MAX_REMEMBERED:
+            self._known = {text: ids for text, ids in zip(texts, found) if ids is not None}
+            self._known |= {piece: known[piece] for piece in pieces - new}
         self._learn(list(new))
-        known = self._known.__getitem__
-        return [
-            np.array(self._encode(text).ids, ID_TYPE).tobytes() if parts is None else b"".join(map(known, parts))
-            for text, parts in zip(texts, split)
-        ]
+        ids_of_piece = self._known.__getitem__
+        for i, parts in split.items():
+            if parts is None:
+                found[i] = np.array(self._encode(texts[i]).ids, ID_TYPE).tobytes()
+            else:
+                found[i] = b"".join(map(ids_of_piece, parts))
+        return found
 
     def _learn(self, pieces: list[str]) -> None:
         blank = [p for p in pieces if p.isspace()]
