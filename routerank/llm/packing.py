@@ -2,7 +2,8 @@
 
 Only a document's length matters for packing, and there are at most as many lengths as tokens in a
 sequence. So the corpus is reduced to a count per length, the packing is planned on those counts,
-and every piece then looks up its place by its number among the pieces of its length.
+and every piece then looks up its place by its number among the pieces of its length. Tasks number
+their pieces while they encode, so pieces are never sorted or shuffled.
 """
 
 from __future__ import annotations
@@ -14,16 +15,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from routerank.llm.tables import place_in_order, write_table
+from routerank.llm.tables import write_table
 from routerank.llm.token_codec import piece_encoder, tokenizer_json
 from routerank.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 4096
+_NUMBER_BITS = 40  # enough to number the pieces of one length
 
 
 @dataclass(frozen=True)
@@ -90,6 +93,15 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[Slot]:
     return slots
 
 
+def _numbers(lengths: np.ndarray) -> np.ndarray:
+    """Each piece's number, from 0, among those of its length."""
+    order = np.argsort(lengths, kind="stable")
+    ordered = lengths[order]
+    numbers = np.empty(len(lengths), np.int64)
+    numbers[order] = np.arange(len(lengths)) - np.searchsorted(ordered, ordered)
+    return numbers
+
+
 def token_pieces(
     docs: DataFrame, tokenizer_file: str = TOKENIZER_FILE, tokenizer_dir: str | None = None,
     end_id: int = END_ID, capacity: int = SEQUENCE_TOKENS, with_ids: bool = True, keep: Sequence[str] = ("doc_id",),
@@ -97,13 +109,15 @@ def token_pieces(
     """Token ids of every document, ``end_id`` last, cut only where they exceed ``capacity``.
 
     Returns ``piece, start, length, ids_crc32`` after the columns ``keep``, and ``ids`` if asked for. NULL and empty
-    texts have one piece with the end id. Rows that repeat a ``doc_id`` are documents of their own.
+    texts have one piece with the end id. Rows that repeat a ``doc_id`` are documents of their own. ``part`` is the
+    task that made a piece, and ``number`` counts its pieces of that length.
     """
     content = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer_dir, tokenizer_file))
-    names = [*keep, "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+    names = [*keep, "piece", "start", "length", "ids_crc32", "part", "number"] + ["ids"] * with_ids
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(content.value)
+        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             done = 0
             for ids, stops in encoder.encode(batch.column("text"), end_id):
@@ -120,33 +134,33 @@ def token_pieces(
                     pa.array(start),
                     pa.array(lengths),
                     pa.array([zlib.crc32(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64()),
+                    pa.repeat(pa.scalar(part, pa.int32()), len(row)),
+                    pa.array(seen[lengths] + _numbers(lengths)),
                 ]
+                seen += np.bincount(lengths, minlength=capacity + 1)
                 if with_ids:
                     columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.view(np.int32))))
                 yield pa.RecordBatch.from_arrays(columns, names)
                 done += len(sizes)
 
     kept = "".join(f"{name} {docs.schema[name].dataType.simpleString()}, " for name in keep)
-    schema = f"{kept}piece int, start long, length long, ids_crc32 long"
+    schema = f"{kept}piece int, start long, length long, ids_crc32 long, part int, number long"
     return docs.select(*keep, "text").mapInArrow(encode, schema + ", ids array<int>" * with_ids)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id, piece, length``.
+    """Replace ``part, number`` of written :func:`token_pieces` by ``sequence_id`` and ``offset``.
 
-    Lengths lie between 1 and ``capacity``. Sequences have no gaps. The driver sees one count per
-    length and the plan made from them, both bounded by ``capacity``, never the pieces.
+    Sequences have no gaps. The driver sees one count per length and the plan made from them, both
+    bounded by ``capacity``, never the pieces.
     """
-    order = [F.col(c).asc_nulls_first() for c in ("length", "doc_id", "piece")]
-    placed = place_in_order(pieces, order, "_place")
-    counts = {n: c for n, c in placed.groupBy("length").count().orderBy("length").collect()}
-    first_of_length = dict(zip(counts, np.cumsum([0, *counts.values()]).tolist()))
-    slots = sorted(plan_sequences(counts, capacity), key=lambda s: (s.length, s.first))
+    tallies = write_table(pieces.groupBy("part", "length").agg(F.count("*").alias("pieces")), "lengths")
+    counts = dict(tallies.groupBy("length").agg(F.sum("pieces")).collect())
     plan = np.array(
-        [
-            (first_of_length[s.length] + s.first, s.length, s.per_sequence, s.first_sequence, s.offset)
-            for s in slots
-        ],
+        sorted(
+            ((s.length << _NUMBER_BITS) + s.first, s.length, s.per_sequence, s.first_sequence, s.offset)
+            for s in plan_sequences(counts, capacity)
+        ),
         np.int64,
     ).reshape(-1, 5)
     shared = pieces.sparkSession.sparkContext.broadcast(plan)
@@ -164,21 +178,25 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
             }
         )
 
-    return placed.select(
-        *pieces.columns, look_up(F.col("_place").cast("long")).alias("_slot")
-    ).select(*pieces.columns, "_slot.sequence_id", "_slot.offset")
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = tallies.select("part", "length", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("_before"))
+    place = F.shiftleft("length", _NUMBER_BITS) + F.col("_before") + F.col("number")
+    columns = [c for c in pieces.columns if c not in ("part", "number")]
+    return (
+        pieces.join(before, ["part", "length"])
+        .select(*columns, look_up(place).alias("_slot"))
+        .select(*columns, "_slot.sequence_id", "_slot.offset")
+    )
 
 
 def training_sequences(docs: DataFrame) -> DataFrame:
     """The packed sequences themselves: every piece with its token ``ids``, ``sequence_id`` and ``offset``.
 
     Rows of ``docs`` that repeat a document are told apart by ``copy``. A sequence is the ids of its
-    pieces by ``offset``; a document is the ids of its pieces by ``start``. The ids wait in the written
-    pieces while places are found, and join them at the end.
+    pieces by ``offset``; a document is the ids of its pieces by ``start``.
     """
     copies = docs.withColumn("copy", F.monotonically_increasing_id())
-    pieces = write_table(token_pieces(copies, keep=["doc_id", "copy"]), "pieces")
-    return pack_pieces(pieces.drop("ids")).join(pieces.select("copy", "piece", "ids"), ["copy", "piece"])
+    return pack_pieces(write_table(token_pieces(copies, keep=["doc_id", "copy"]), "pieces"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
