@@ -2,7 +2,7 @@
 
 Such a tokenizer encodes each stretch between white space on its own, so a text's ids are the joined
 ids of its pieces. Words recur: Arrow finds the different ones of some megabytes of text, each
-worker remembers the pieces it has encoded, and the library gets only new ones, all in one call.
+worker remembers the pieces it has encoded, and the library gets only new ones, many in one call.
 When the memory is full, what the text at hand doesn't use is forgotten; this changes no result.
 Added tokens such as ``<|endoftext|>`` cut across pieces, so a text that holds one is encoded whole.
 """
@@ -25,6 +25,7 @@ ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 MAX_REMEMBERED = 300_000
 CHUNK_BYTES = 4 << 20
+PIECES_AT_ONCE = 8192
 
 # Unicode White_Space, which the tokenizers' patterns mean by \s.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -45,9 +46,6 @@ class PieceEncoder:
         whole = "|".join(added)
         if self._keeps_space:
             pieces = f" ?{_WORD}| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
-            self._token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
-            for token, token_id in self._tokenizer.get_vocab().items():
-                self._token_bytes[token_id] = len(token)  # byte-level: one character per byte
             # In longer white space, a blank may belong to what is before it.
             whole = "|".join([*added, f"[{_SPACE}] (?:[{_SPACE}]|$)"])
         self._whole = whole
@@ -118,27 +116,19 @@ class PieceEncoder:
         return found
 
     def _learn(self, pieces: list[str]) -> None:
-        blank = [p for p in pieces if p.isspace()]
-        for piece in blank:
-            self._known[piece] = np.array(self._encode(piece).ids, ID_TYPE).tobytes()
-        pieces = [p for p in pieces if not p.isspace()]
-        if not pieces:
-            return
-        # One call for all: line breaks keep the pieces apart.
-        encoded = self._encode("\n".join(pieces))
-        ids = np.array(encoded.ids, ID_TYPE)
-        if self._keeps_space:
-            token_ends = np.cumsum(self._token_bytes[ids])
-            ends = np.cumsum([len(p.encode()) + 1 for p in pieces]) - 1
-            last = np.searchsorted(token_ends, ends, "right")
-            first = np.concatenate([[0], last[:-1] + 1])  # skips the line break's token
-        else:
-            starts = np.array([offset[0] for offset in encoded.offsets], np.int64)
-            last = np.searchsorted(starts, np.cumsum([len(p) + 1 for p in pieces]) - 1)
-            first = np.concatenate([[0], last[:-1]])
-        data = ids.tobytes()
-        for piece, a, b in zip(pieces, (first * ID_BYTES).tolist(), (last * ID_BYTES).tolist()):
-            self._known[piece] = data[a:b]
+        for start in range(0, len(pieces), PIECES_AT_ONCE):
+            some = pieces[start : start + PIECES_AT_ONCE]
+            if self._keeps_space:
+                encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+                piece_of_id = np.array(encoded.word_ids, np.int64)
+                bounds = np.searchsorted(piece_of_id, np.arange(len(some) + 1))
+            else:  # line breaks have no ids and keep the pieces apart; this is faster where it works
+                encoded = self._encode("\n".join(some))
+                places = np.array([offset[0] for offset in encoded.offsets], np.int64)
+                bounds = np.searchsorted(places, np.cumsum([0, *(len(piece) + 1 for piece in some)]))
+            data, bounds = np.array(encoded.ids, ID_TYPE).tobytes(), (bounds * ID_BYTES).tolist()
+            for piece, a, b in zip(some, bounds, bounds[1:]):
+                self._known[piece] = data[a:b]
 
 
 def piece_encoder(tokenizer_json: str) -> PieceEncoder:
