@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from routerank.plans import connections
 from routerank.plans.activity import bursts, daily_destination_sketches, destinations_in_range
 from routerank.plans.return_routes import with_return_route
 from routerank.plans.route_report import report_by_level
@@ -119,3 +120,20 @@ def test_many_destinations_are_estimated_within_ten_percent(spark):
     assert found == [pytest.approx(10_000, rel=0.1)] * 3
     with pytest.raises(ValueError):
         destinations_in_range(sketches, 0)
+
+
+def test_destinations_with_one_change_are_counted_without_listing_the_trips(spark):
+    names = [f"P{i}" for i in range(20)]
+    rows = [(a, "1", b) for a in names for b in names] + [
+        ("X", "1", "P0"), ("X", "2", "X"), (None, None, "P1"), (None, "9", None), ("P3", "1", "Q"), ("P3", "1", "Q"),
+    ]
+    routes = spark.createDataFrame(rows, "sourceAirport string, sourceAirportId string, destinationAirport string")
+    reached = connections.reachable_destinations(routes, block_bits=8)  # several blocks for few airports
+    found = {tuple(row) for row in reached.collect()}
+    assert found == {(a, "1", 20 if a == "P3" else 19, 20) for a in names} | {
+        ("X", "1", 1, 20), ("X", "2", 0, 0), (None, None, 1, 20), (None, "9", 0, 0),
+    }
+    plan = connections.reachable_destinations(routes)._jdf.queryExecution().optimizedPlan().toString()
+    assert "= change#" not in plan  # no join of routes with the routes that follow them
+    nowhere = spark.createDataFrame([("X", "1", None)], routes.schema)
+    assert [tuple(row) for row in connections.reachable_destinations(nowhere).collect()] == [("X", "1", 0, 0)]
