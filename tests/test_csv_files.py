@@ -56,6 +56,15 @@ def test_landing_replaces_an_earlier_landing(spark, tmp_path):
     assert read_landed_routes(spark, path).count() == 1
 
 
+def test_rows_are_dealt_to_their_file_before_its_task_reads_them(spark):
+    rows = [route(src=str(i)) for i in range(50)]
+    parts = reshard(routes_df(spark, rows).repartition(3), 6)
+    assert "Exchange" not in parts._jdf.queryExecution().executedPlan().toString()
+    sizes = [row["count"] for row in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 6 and max(sizes) - min(sizes) <= 3
+    assert as_multiset(parts.collect()) == as_multiset(rows)
+
+
 def test_reshard_rejects_bad_counts(spark):
     with pytest.raises(ValueError):
         reshard(routes_df(spark, AWKWARD), 0)
