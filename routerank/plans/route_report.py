@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routerank.operators.layout import spread_by_keys
 from routerank.schemas import COUNT_COLUMN, SOURCE_KEY
 from routerank.sources.tables import read_table
 
@@ -28,8 +29,10 @@ def report_by_level(routes: DataFrame) -> DataFrame:
     routes is then a sum over destinations, and no task has to collect one group's destinations.
     """
     destination = "destinationAirport"
-    keys = [F.col(c) for c in ("airline", *SOURCE_KEY, destination)]
-    counted = routes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    names = ("airline", *SOURCE_KEY, destination)
+    keys = [F.col(c) for c in names]
+    # Every row returns once for each level, so a task takes fewer.
+    counted = spread_by_keys(routes.select(*names), names, rows_per_task=500_000).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     sets = [[F.col(c) for c in (*columns, destination)] for columns in LEVELS.values()]
     # NULL can be a value or a column left out; only the grouping bits tell.
     level = F.when(F.grouping("airline") == 0, F.when(F.grouping("sourceAirport") == 0, "airline_source").otherwise("airline"))
