@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routerank.operators.layout import spread_by_keys
 from routerank.plans.feed_jobs import PARSE_FEED_LINES_SQL, parse_feed_lines
 from routerank.schemas import ROUTE_FIELDS
 from routerank.sources.tables import read_table
@@ -72,13 +73,13 @@ def land_without_redeliveries(spark: SparkSession, tables_dir: str, run_dir: str
 def compare_route_rows(landed: DataFrame, feed: DataFrame) -> DataFrame:
     """Routes whose number of rows differs: ``landedRows`` against ``feedRows``.
 
-    Rows are counted before the shuffle. An empty string counts as NULL on both sides.
+    Most routes occur once on a side, so rows are spread by route before they are counted. An empty string counts as NULL on both sides.
     """
     identity = [F.nullif(F.col(c), F.lit("")).alias(c) for c in ROUTE_IDENTITY]
     both = landed.select(*identity, F.lit(1).alias("landed"), F.lit(0).alias("fed")).union(
         feed.select(*identity, F.lit(0), F.lit(1))
     )
-    counts = both.groupBy(*ROUTE_IDENTITY).agg(
+    counts = spread_by_keys(both, ROUTE_IDENTITY).groupBy(*ROUTE_IDENTITY).agg(
         F.sum("landed").alias("landedRows"), F.sum("fed").alias("feedRows")
     )
     return counts.where("landedRows != feedRows")
