@@ -101,3 +101,26 @@ def test_round_trips_within_the_limit(spark, tmp_path):
     hours = [(r.sourceAirport, r.outboundTs - T0, r.returnTs - T0) for r in rows]
     hour = dt.timedelta(hours=1)
     assert sorted(hours) == [("A", 0 * hour, 12 * hour)] * 2 + [("H", 29 * hour, 30 * hour)]
+
+
+def test_round_trips_wait_as_tables_and_survive_a_restart(spark, tmp_path):
+    def run():
+        query = start_round_trip_report(
+            spark, str(tmp_path / "landing"), str(tmp_path / "report"), str(tmp_path / "checkpoint"), **DRAIN,
+        )
+        run_to_end(query)
+        assert not query.lastProgress["stateOperators"]  # no store that is asked row by row
+
+    _land(tmp_path, 0, [("A", "B", 0, "Q"), ("C", "D", 40, "Q"), ("E", "F", None, "Q")])
+    _land(tmp_path, 1, [("X", "Y", 41, "Q")])
+    run()
+    _land(tmp_path, 2, [("D", "C", 45, "Q"), ("B", "A", 5, "Q")])  # the second is behind the watermark
+    _land(tmp_path, 3, [("C", "D", 50, "Q")])  # pairs with the batch before, not with its own direction
+    run()
+    rows = read_batch_folders(spark, str(tmp_path / "report"), ROUND_TRIP_SCHEMA).collect()
+    hours = sorted((r.batchId, r.sourceAirport, (r.outboundTs - T0) // dt.timedelta(hours=1)) for r in rows)
+    assert hours == [(2, "C", 40), (3, "D", 45)]
+    waiting = spark.read.parquet(str(tmp_path / "checkpoint" / "memory" / "open" / "odd"))
+    assert {(r.sourceAirport, r.eventTs - T0) for r in waiting.collect()} == {
+        (a, dt.timedelta(hours=h)) for a, h in [("C", 40), ("X", 41), ("D", 45), ("C", 50)]
+    }
