@@ -2,7 +2,9 @@
 
 Such a tokenizer encodes each stretch between white space on its own, so a text's ids are the joined
 ids of its pieces. Words recur: Arrow finds the different ones of some megabytes of text, each
-worker remembers the pieces it has encoded, and the library gets only new ones, many in one call.
+worker remembers the pieces it has encoded, and the library gets only new ones. A Latin word goes
+straight to the library's model, which takes a third of the time; other pieces go through the whole
+tokenizer, many in one call.
 When the memory is full, what the text at hand doesn't use is forgotten; this changes no result.
 Added tokens such as ``<|endoftext|>`` cut across pieces, so a text that holds one is encoded whole.
 """
@@ -51,10 +53,23 @@ class PieceEncoder:
         self._whole = whole
         self._split = re.compile(pieces).findall
         self._known: dict[str, bytes] = {}
+        # How the model is given each letter. Words can go to it directly if a word is never cut or changed as a whole.
+        letters = "".join(re.findall(f"[{_LATIN}]", "".join(map(chr, range(256)))))
+        blank = " " if self._keeps_space else ""
+        self._symbols = {ord(c): "".join(self._model_words(c)) for c in blank + letters}
+        word = blank + letters + letters[::-1]
+        is_whole = self._model_words(word) == [word.translate(self._symbols)]
+        self._is_word = re.compile(f"{blank and ' ?'}[{_LATIN}]+" if is_whole else "(?!)").fullmatch
 
     def _encode(self, text: str):
         return self._tokenizer.encode(text, add_special_tokens=False)
 
+    def _model_words(self, text: str) -> list[str]:
+        """What the tokenizer gives its model for a text, one by one."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of some texts at a time, each with ``end_id`` after it, and where each text's end.
 
@@ -116,19 +131,35 @@ class PieceEncoder:
         return found
 
     def _learn(self, pieces: list[str]) -> None:
-        for start in range(0, len(pieces), PIECES_AT_ONCE):
-            some = pieces[start : start + PIECES_AT_ONCE]
-            if self._keeps_space:
-                encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                piece_of_id = np.array(encoded.word_ids, np.int64)
-                bounds = np.searchsorted(piece_of_id, np.arange(len(some) + 1))
-            else:  # line breaks have no ids and keep the pieces apart; this is faster where it works
-                encoded = self._encode("\n".join(some))
-                places = np.array([offset[0] for offset in encoded.offsets], np.int64)
-                bounds = np.searchsorted(places, np.cumsum([0, *(len(piece) + 1 for piece in some)]))
-            data, bounds = np.array(encoded.ids, ID_TYPE).tobytes(), (bounds * ID_BYTES).tolist()
-            for piece, a, b in zip(some, bounds, bounds[1:]):
-                self._known[piece] = data[a:b]
+        words = list(filter(self._is_word, pieces))
+        others = list(set(pieces).difference(words))
+        for group, ids_of in ((words, self._word_ids), (others, self._piece_ids)):
+            for start in range(0, len(group), PIECES_AT_ONCE):
+                some = group[start : start + PIECES_AT_ONCE]
+                ids, bounds = ids_of(some)
+                data, bounds = np.array(ids, ID_TYPE).tobytes(), (np.asarray(bounds) * ID_BYTES).tolist()
+                for piece, a, b in zip(some, bounds, bounds[1:]):
+                    self._known[piece] = data[a:b]
+
+    def _word_ids(self, words: list[str]) -> tuple[list[int], list[int]]:
+        """The ids of Latin words in a row, and where each word's begin and end."""
+        tokenize = self._tokenizer.model.tokenize
+        ids, bounds = [], [0]
+        for word in "\n".join(words).translate(self._symbols).split("\n"):
+            ids += [token.id for token in tokenize(word)]
+            bounds.append(len(ids))
+        return ids, bounds
+
+    def _piece_ids(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
+        """The ids of any pieces in a row, and where each piece's begin and end."""
+        if self._keeps_space:
+            encoded = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+            piece_of_id = np.array(encoded.word_ids, np.int64)
+            return encoded.ids, np.searchsorted(piece_of_id, np.arange(len(pieces) + 1))
+        # Line breaks have no ids and keep the pieces apart; this is faster where it works.
+        encoded = self._encode("\n".join(pieces))
+        places = np.array([offset[0] for offset in encoded.offsets], np.int64)
+        return encoded.ids, np.searchsorted(places, np.cumsum([0, *(len(piece) + 1 for piece in pieces)]))
 
 
 def piece_encoder(tokenizer_json: str) -> PieceEncoder:
