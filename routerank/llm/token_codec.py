@@ -2,7 +2,7 @@
 
 Such a tokenizer encodes each stretch between white space on its own, so a text's ids are the joined
 ids of its pieces. Words recur: Arrow finds the different ones of some megabytes of text, each
-worker remembers the pieces it has encoded, and the library gets only new ones. A Latin word goes
+worker remembers the words and pieces it has encoded, and the library gets only new ones. A Latin word goes
 straight to the library's model, which takes a third of the time; other pieces go through the whole
 tokenizer, many in one call.
 When the memory is full, what the text at hand doesn't use is forgotten; this changes no result.
@@ -25,7 +25,7 @@ from routerank.llm.worker_memory import keep
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
-MAX_REMEMBERED = 300_000
+MAX_REMEMBERED = 500_000
 CHUNK_BYTES = 4 << 20
 PIECES_AT_ONCE = 8192
 
@@ -92,9 +92,9 @@ class PieceEncoder:
         firsts = ends - sizes
         coded = pc.list_flatten(words).dictionary_encode()
         blank = " " if self._keeps_space else ""
-        forms = [blank + word for word in coded.dictionary.to_pylist()]
+        forms = _strings(pc.binary_join_element_wise(blank, coded.dictionary, ""))
         first_forms = pc.if_else(is_whole, texts, pc.list_element(words, 0)).dictionary_encode()
-        ids = self._ids_of([*forms, *first_forms.dictionary.to_pylist()], len(forms))
+        ids = self._ids_of([*forms, *_strings(first_forms.dictionary)], len(forms))
         form = np.full(len(coded) + len(texts), len(ids))
         inner = np.ones(len(form), bool)
         inner[ends] = False
@@ -110,24 +110,32 @@ class PieceEncoder:
     def _ids_of(self, texts: list[str], first_whole: int) -> list[bytes]:
         """The ids of each text, from those of its pieces; added tokens occur from ``first_whole`` on only."""
         known = self._known
-        found = list(map(known.get, texts))  # most words are one piece
-        split = {
-            i: None if i >= first_whole and self._holds_added(texts[i]) else self._split(texts[i])
-            for i, ids in enumerate(found)
-            if ids is None
-        }
-        pieces = set().union(*filter(None, split.values()))
+        found = list(map(known.get, texts))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        # One list for the pieces of all texts: many small ones would keep the garbage collector busy.
+        parts, ends = [], []
+        for i in missing:
+            if i >= first_whole and self._holds_added(texts[i]):
+                found[i] = np.array(self._encode(texts[i]).ids, ID_TYPE).tobytes()
+            else:
+                parts += self._split(texts[i])
+            ends.append(len(parts))
+        pieces = set(parts)
         new = pieces.difference(known)
-        if len(known) + len(new) > MAX_REMEMBERED:
-            self._known = {text: ids for text, ids in zip(texts, found) if ids is not None}
+        if len(known) + len(new) + len(missing) > MAX_REMEMBERED:
+            self._known = {text: known[text] for text in texts if text in known}
             self._known |= {piece: known[piece] for piece in pieces - new}
         self._learn(list(new))
-        ids_of_piece = self._known.__getitem__
-        for i, parts in split.items():
-            if parts is None:
-                found[i] = np.array(self._encode(texts[i]).ids, ID_TYPE).tobytes()
-            else:
-                found[i] = b"".join(map(ids_of_piece, parts))
+        known, start = self._known, 0
+        for i, end in zip(missing, ends):
+            if found[i] is None:
+                if end == start + 1:
+                    found[i] = known[parts[start]]
+                else:
+                    found[i] = b"".join([known[piece] for piece in parts[start:end]])
+                    if i < first_whole:
+                        known[texts[i]] = found[i]
+            start = end
         return found
 
     def _learn(self, pieces: list[str]) -> None:
@@ -162,6 +170,11 @@ class PieceEncoder:
         return encoded.ids, np.searchsorted(places, np.cumsum([0, *(len(piece) + 1 for piece in pieces)]))
 
 
+def _strings(texts: pa.Array) -> list[str]:
+    """The texts as a list, several times as fast as ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def piece_encoder(tokenizer_json: str) -> PieceEncoder:
     """The worker's encoder for a tokenizer file's content."""
     return keep(("encoder", tokenizer_json), lambda: PieceEncoder(tokenizer_json))
